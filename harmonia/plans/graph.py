@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.operators import mapping, ntriples, surface
-from harmonia.operators.links import LINK_TABLES
 from harmonia.plans.knowledge import KnowledgeBase
+from harmonia.storage import scratch_dir
 
 EB = mapping.DEFAULT_ENTITY_BASE
 OB = mapping.DEFAULT_ONTOLOGY_BASE
@@ -134,9 +134,14 @@ def export_ntriples_lines(spark: SparkSession, tables_dir: str, entity_base: str
     return ntriples.to_ntriples(graph_triples(spark, tables_dir, entity_base, ontology_base))
 
 
-def export_ntriples_dump(spark: SparkSession, tables_dir: str, output_dir: str, entity_base: str = EB,
-                         ontology_base: str = OB) -> DataFrame:
-    """Write the N-Triples dump to ``output_dir`` and return the written lines."""
+def export_ntriples_dump(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         entity_base: str = EB, ontology_base: str = OB) -> DataFrame:
+    """Write the N-Triples dump to ``output_dir`` and return the written lines.
+
+    Without ``output_dir`` the dump goes to a new folder under the session's
+    checkpoint directory.
+    """
+    output_dir = output_dir or scratch_dir(spark, "ntriples")
     ntriples.write_ntriples(export_ntriples_lines(spark, tables_dir, entity_base, ontology_base), output_dir)
     return spark.read.text(output_dir)
 
@@ -208,8 +213,8 @@ def label_forms_from_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
     return ntriples.label_forms(spark.read.text(dump_dir))
 
 
-def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str, entity_base: str = EB,
-                          ontology_base: str = OB) -> DataFrame:
+def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          entity_base: str = EB, ontology_base: str = OB) -> DataFrame:
     """Write all surface forms and the area and place labels read back from the dump.
 
     Writes under ``output_dir``: ``ntriples/`` (the dump), ``surface_forms/``
@@ -217,7 +222,7 @@ def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str,
     ``labels/kind=place`` (uri tab text). Returns (kind, uri, surfaces).
     """
     kb = KnowledgeBase(spark, tables_dir)
-    out = output_dir.rstrip("/")
+    out = (output_dir or scratch_dir(spark, "surface-forms")).rstrip("/")
     graph = Graph(kb, entity_base, ontology_base)
     ntriples.write_ntriples(ntriples.to_ntriples(graph.all()), f"{out}/ntriples")
     labels = ntriples.label_forms(spark.read.text(f"{out}/ntriples"))

@@ -34,12 +34,25 @@ class KnowledgeBase:
     def grouping(self) -> grouping.Grouping:
         return grouping.group_recordings(self.seeds, self.credits)
 
+    written_membership: DataFrame | None = None
+    written_groups: DataFrame | None = None
+
+    def use_written_groups(self, membership: DataFrame, groups: DataFrame) -> None:
+        """Read membership and groups from written tables from now on, which
+        cuts the lineage of every later job at the written files."""
+        self.written_membership = membership
+        self.written_groups = groups
+
     @property
     def membership(self) -> DataFrame:
+        if self.written_membership is not None:
+            return self.written_membership
         return self.grouping.membership
 
     @property
     def recording_groups(self) -> DataFrame:
+        if self.written_groups is not None:
+            return self.written_groups
         return self.grouping.groups
 
     @cached_property
@@ -69,6 +82,10 @@ class KnowledgeBase:
             membership = self.grouping.membership_repaired if repaired else self.membership
         return links.EndMaps(membership, self.cat.release, self.cat.release_group)
 
+    def end_maps(self) -> links.EndMaps:
+        """End maps that serve every link table (membership included)."""
+        return links.EndMaps(self.membership, self.cat.release, self.cat.release_group)
+
     def link_table(self, name: str) -> DataFrame:
         """One of the sixteen link tables by name (without the ``link_`` prefix)."""
         table = links.LINK_TABLES_BY_NAME[name]

@@ -80,11 +80,18 @@ class Catalogue:
     is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in CATALOGUE_SCHEMAS:
+            if name in self.overrides:
+                return self.overrides[name]
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+    def with_tables(self, **frames: DataFrame) -> "Catalogue":
+        """A catalogue where the given tables are replaced by DataFrames."""
+        return Catalogue(self.spark, self.tables_dir, {**self.overrides, **frames})

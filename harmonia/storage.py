@@ -8,7 +8,6 @@ output of a job goes to a fresh sub-folder of the same place.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,10 +42,65 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+class VersionedFolder:
+    """A folder of immutable versions ``v000001``, ``v000002``, ...
+
+    A version is complete once its ``_COMMITTED`` marker exists; readers take
+    the newest complete version, so a reader sees either the old set of
+    tables or the new one, never a mix. A version that was being written when
+    a job stopped has no marker and is ignored; the next run writes a new one.
+    """
+
+    MARKER = "_COMMITTED"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, self.root):
+            if name.startswith("v") and name[1:].isdigit():
+                out.append(int(name[1:]))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def latest(self) -> str | None:
+        for v in reversed(self._versions()):
+            if path_exists(self.spark, f"{self.path(v)}/{self.MARKER}"):
+                return self.path(v)
         return None
-    return os.path.abspath(path)
+
+    def new_version(self) -> str:
+        versions = self._versions()
+        return self.path((versions[-1] + 1) if versions else 1)
+
+    def commit(self, version_path: str) -> None:
+        touch(self.spark, f"{version_path}/{self.MARKER}")
