@@ -37,6 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,29 +117,31 @@ def greedy_assignment(members: DataFrame, state: DataFrame) -> tuple[DataFrame,
     members: (prio, recording_id), distinct. state: (recording_id, rmin, rmax)
     for recordings whose list is non-empty (rmin != rmax means two or more
     distinct entries). Returns the final state and the number of rounds.
+
+    Per round three jobs run: counting the live groups, checkpointing the
+    new assignments and checkpointing the shrunken live membership. The
+    round's small frames are persisted only while the round runs.
     """
-    live_members = _checkpoint(members)
+    live_members = members
     pieces = [_checkpoint(state)]
     rounds = 0
     while True:
-        st = pieces[0]
-        for p in pieces[1:]:
-            st = st.unionByName(p)
+        st = _union(pieces)
         joined = live_members.join(st, "recording_id", "left")
         stats = joined.groupBy("prio").agg(
             F.min("rmin").alias("min_w"),
             F.max("rmax").alias("max_w"),
             F.count_if(F.col("rmin").isNull()).alias("n_unassigned"),
         )
-        live = _checkpoint(stats.filter(
+        live = stats.filter(
             (F.col("n_unassigned") > 0) & (F.col("min_w").isNull() | (F.col("min_w") == F.col("max_w")))
-        ).select("prio", "min_w"))
-        if live.isEmpty():
+        ).select("prio", "min_w").persist(StorageLevel.MEMORY_AND_DISK)
+        if live.count() == 0:
+            live.unpersist()
             break
         rounds += 1
-        unassigned = _checkpoint(
-            joined.filter(F.col("rmin").isNull()).select("prio", "recording_id")
-            .join(live.select("prio"), "prio", "left_semi"))
+        unassigned = (joined.filter(F.col("rmin").isNull()).select("prio", "recording_id")
+                      .join(live.select("prio"), "prio", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
         best = unassigned.groupBy("recording_id").agg(F.min("prio").alias("best"))
         ready = (unassigned.join(best, "recording_id")
                  .groupBy("prio").agg(F.bool_and(F.col("prio") == F.col("best")).alias("ok"))
@@ -149,10 +152,16 @@ def greedy_assignment(members: DataFrame, state: DataFrame) -> tuple[DataFrame,
             "recording_id", F.col("entry").alias("rmin"), F.col("entry").alias("rmax")))
         pieces.append(new)
         live_members = _checkpoint(live_members.join(live.select("prio"), "prio", "left_semi"))
-    st = pieces[0]
-    for p in pieces[1:]:
-        st = st.unionByName(p)
-    return st, rounds
+        unassigned.unpersist()
+        live.unpersist()
+    return _union(pieces), rounds
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def group_recordings(seeds: DataFrame, credits: DataFrame) -> Grouping:
@@ -162,11 +171,10 @@ def group_recordings(seeds: DataFrame, credits: DataFrame) -> Grouping:
     """
     checkpoint_dir(credits.sparkSession)
     credits = _with_priority(credits)
-    members = credits.select("prio", "artist", "folded_title", "recording_id").distinct()
+    members = _checkpoint(credits.select("prio", "artist", "folded_title", "recording_id").distinct())
     member_keys = members.select("prio", "recording_id")
     state = seeds.groupBy("recording_id").agg(F.min("work_gid").alias("rmin"), F.max("work_gid").alias("rmax"))
     final_state, rounds = greedy_assignment(member_keys, state)
-    final_state = _checkpoint(final_state)
 
     group_stats = member_keys.join(final_state, "recording_id", "left").groupBy("prio").agg(
         F.min("rmin").alias("min_w"),

@@ -232,3 +232,67 @@ def link_table(relationship: DataFrame, relation_type: DataFrame, table: LinkTab
     if table.drop_self:
         rows = rows.filter(F.col(table.left_col) != F.col(table.right_col))
     return rows.dropDuplicates([table.left_col, table.right_col, "link_type"])
+
+
+# ---------------------------------------------------------------------------
+# All link tables in one pass
+
+
+def _end_lookup(maps: EndMaps) -> DataFrame:
+    """(map_kind, key, value) for every non-identity end mapping, in one frame."""
+    parts = []
+    for kind in ("recording", "work", "release_group", "release"):
+        frame = maps.frame(EndMap(kind))
+        if frame is not None:
+            parts.append(frame.select(F.lit(kind).alias("map_kind"), "key", "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _map_any(rows: DataFrame, key: str, map_col: str, lookup: DataFrame, out: str) -> DataFrame:
+    ident = rows.filter(F.col(map_col) == "id").withColumn(out, F.col(key).cast("string"))
+    lk = lookup.select(F.col("map_kind").alias(map_col), F.col("key").alias(key), F.col("value").alias(out))
+    mapped = rows.filter(F.col(map_col) != "id").join(lk, [map_col, key])
+    return ident.unionByName(mapped)
+
+
+def link_source_spec(spark, tables: tuple[LinkTable, ...] = LINK_TABLES) -> DataFrame:
+    """One row per (table, source): a constant frame of fixed size."""
+    rows = [(t.name, s.kind0, s.kind1, s.left == "entity1", s.left_map.kind, s.right_map.kind, t.drop_self,
+             t.left_class, t.right_class)
+            for t in tables for s in t.sources]
+    return spark.createDataFrame(rows, "link_table string, entity_type0 string, entity_type1 string, "
+                                       "swapped boolean, left_map string, right_map string, drop_self boolean, "
+                                       "left_class string, right_class string")
+
+
+def fused_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: EndMaps,
+                    tables: tuple[LinkTable, ...] = LINK_TABLES) -> DataFrame:
+    """Rows of all given link tables in one pass over the relationships.
+
+    Columns: link_table, left, right (as strings), link_type, link_label,
+    reverse_link, left_class, right_class; deduplicated per table on
+    (left, right, link_type).
+
+    The relationship scan joins the vocabulary and a small constant spec of
+    table sources, then every end is mapped by one join against a single
+    lookup frame of all end mappings, instead of one join chain per table.
+    The spec has one row per source, so broadcasting it is bounded.
+    """
+    spec = link_source_spec(relationship.sparkSession, tables)
+    vocab = link_vocabulary(relation_type)
+    typed = (relationship.select("link_type", "entity0", "entity1").join(vocab, "link_type")
+             .join(F.broadcast(spec), ["entity_type0", "entity_type1"]))
+    rows = typed.select(
+        "link_table", "left_map", "right_map", "drop_self", "left_class", "right_class", *LINK_COLUMNS,
+        F.when(F.col("swapped"), F.col("entity1")).otherwise(F.col("entity0")).alias("lk"),
+        F.when(F.col("swapped"), F.col("entity0")).otherwise(F.col("entity1")).alias("rk"),
+    )
+    lookup = _end_lookup(maps)
+    rows = _map_any(rows, "lk", "left_map", lookup, "left")
+    rows = _map_any(rows, "rk", "right_map", lookup, "right")
+    rows = rows.filter(~F.col("drop_self") | (F.col("left") != F.col("right")))
+    return rows.dropDuplicates(["link_table", "left", "right", "link_type"]).select(
+        "link_table", "left", "right", *LINK_COLUMNS, "left_class", "right_class")

@@ -9,9 +9,9 @@ IRIs carry no angle brackets. A graph is a set, so every public function
 returns distinct triples.
 
 Typed links are mapped with a fused bridge: instead of one filtered join per
-link type, each link table is scanned once and the property name is derived
-from the link row's own label and reverse phrase; forward and inverse
-triples come out of the same pass.
+link type, the rows of all link tables come from one pass and the property
+name is derived from each row's own label and reverse phrase; forward and
+inverse triples come out of the same rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.functions.text import forward_property, inverse_property
-from harmonia.operators.links import LINK_TABLES, LinkTable
 
 # Vocabulary namespaces.
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -217,43 +216,48 @@ def artist_kind_triples(ents: Entities) -> DataFrame:
 # Typed links
 
 
-def bridge_spec(link_table_frames: dict[str, DataFrame]) -> DataFrame:
+def bridge_spec(fused_links: DataFrame) -> DataFrame:
     """Forward and inverse property spec of every link type found in each link table.
 
-    Columns: link_table, link_type, property, inverse, domain, range.
+    ``fused_links`` are the rows of all link tables (see
+    ``links.fused_link_rows``). Columns: link_table, link_type, property,
+    inverse, domain, range.
     """
-    parts = []
-    for t in LINK_TABLES:
-        types = link_table_frames[t.name].select("link_type", "link_label", "reverse_link").distinct()
-        fwd = types.select(F.lit(t.name).alias("link_table"), "link_type",
-                           forward_property(F.col("link_label")).alias("property"),
-                           F.lit(False).alias("inverse"), F.lit(t.left_class).alias("domain"),
-                           F.lit(t.right_class).alias("range"))
-        inv = types.filter(F.col("reverse_link").isNotNull()).select(
-            F.lit(t.name).alias("link_table"), "link_type",
-            inverse_property(F.col("reverse_link")).alias("property"),
-            F.lit(True).alias("inverse"), F.lit(t.right_class).alias("domain"),
-            F.lit(t.left_class).alias("range"))
-        parts += [fwd, inv]
-    return _union(parts)
-
-
-def _end_uris(ents: Entities, rows: DataFrame, column: str, class_name: str, out: str) -> DataFrame:
-    cm = CLASS_BY_NAME[class_name]
-    if cm.kind in ("release_group", "recording_group"):
-        # Ends of these classes come from the entity tables themselves, so they always exist.
-        groups = ents.frame(cm.kind).select(F.col("link_key").alias(column))
-        return rows.join(groups, column, "left_semi").withColumn(out, entity_iri(ents.base, cm.kind, F.col(column)))
-    return rows.join(ents.lookup(cm.kind, column, out), column)
-
-
-def link_table_triples(ents: Entities, table: LinkTable, rows: DataFrame, *, forward: bool = True,
-                       inverse: bool = True, ontology_base: str = DEFAULT_ONTOLOGY_BASE) -> DataFrame:
-    """Forward and/or inverse triples of one link table in one pass over it."""
-    df = rows.select(F.col(table.left_col).alias("_l"), F.col(table.right_col).alias("_r"),
-                     "link_label", "reverse_link").distinct()
-    df = _end_uris(ents, df, "_l", table.left_class, "l_uri")
-    df = _end_uris(ents, df, "_r", table.right_class, "r_uri")
+    types = fused_links.select("link_table", "link_type", "link_label", "reverse_link", "left_class",
+                               "right_class").distinct()
+    fwd = types.select("link_table", "link_type", forward_property(F.col("link_label")).alias("property"),
+                       F.lit(False).alias("inverse"), F.col("left_class").alias("domain"),
+                       F.col("right_class").alias("range"))
+    inv = types.filter(F.col("reverse_link").isNotNull()).select(
+        "link_table", "link_type", inverse_property(F.col("reverse_link")).alias("property"),
+        F.lit(True).alias("inverse"), F.col("right_class").alias("domain"), F.col("left_class").alias("range"))
+    return fwd.unionByName(inv)
+
+
+def entity_lookup(ents: Entities) -> DataFrame:
+    """(class_name, key, uri) of all entities, keys as strings as link tables hold them."""
+    return _union([
+        ents.frame(c.kind).select(F.lit(c.class_name).alias("class_name"),
+                                  F.col("link_key").cast("string").alias("key"), "uri")
+        for c in CLASS_MAPS
+    ]).distinct()
+
+
+def link_triples(ents: Entities, fused_links: DataFrame, *, forward: bool = True, inverse: bool = True,
+                 ontology_base: str = DEFAULT_ONTOLOGY_BASE) -> DataFrame:
+    """Triples of typed links from the rows of all link tables, in one pass.
+
+    Both ends are resolved against one lookup of all entity IRIs keyed by
+    (class, key), so an end that is not an entity of its class gives no
+    triple. Forward and inverse triples come from the same rows; a property
+    shared by several types or tables gives each (subject, object) once.
+    """
+    lookup = entity_lookup(ents)
+    rows = fused_links.select("left", "right", "link_label", "reverse_link", "left_class", "right_class").distinct()
+    rows = rows.join(lookup.select(F.col("class_name").alias("left_class"), F.col("key").alias("left"),
+                                   F.col("uri").alias("l_uri")), ["left_class", "left"])
+    rows = rows.join(lookup.select(F.col("class_name").alias("right_class"), F.col("key").alias("right"),
+                                   F.col("uri").alias("r_uri")), ["right_class", "right"])
     props = []
     if forward:
         props.append(F.struct(F.col("l_uri").alias("s"),
@@ -264,14 +268,5 @@ def link_table_triples(ents: Entities, table: LinkTable, rows: DataFrame, *, for
             F.col("r_uri").alias("s"),
             F.concat(F.lit(ontology_base), inverse_property(F.col("reverse_link"))).alias("p"),
             F.col("l_uri").alias("o"))))
-    exploded = df.select(F.explode(F.array(*props)).alias("t")).filter(F.col("t").isNotNull())
-    return exploded.select(*triple(F.col("t.s"), F.col("t.p"), F.col("t.o")))
-
-
-def link_triples(ents: Entities, link_table_frames: dict[str, DataFrame], *, forward: bool = True,
-                 inverse: bool = True, ontology_base: str = DEFAULT_ONTOLOGY_BASE) -> DataFrame:
-    return _union([
-        link_table_triples(ents, t, link_table_frames[t.name], forward=forward, inverse=inverse,
-                           ontology_base=ontology_base)
-        for t in LINK_TABLES
-    ]).distinct()
+    exploded = rows.select(F.explode(F.array(*props)).alias("t")).filter(F.col("t").isNotNull())
+    return exploded.select(*triple(F.col("t.s"), F.col("t.p"), F.col("t.o"))).distinct()

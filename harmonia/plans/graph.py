@@ -50,7 +50,7 @@ class Graph:
         return mapping.artist_kind_triples(self.entities)
 
     def links(self, forward: bool = True, inverse: bool = True) -> DataFrame:
-        return mapping.link_triples(self.entities, self.kb.link_tables(), forward=forward, inverse=inverse,
+        return mapping.link_triples(self.entities, self.kb.fused_links, forward=forward, inverse=inverse,
                                     ontology_base=self.ob)
 
     def all(self) -> DataFrame:
@@ -125,7 +125,7 @@ def graph_triples(spark: SparkSession, tables_dir: str, entity_base: str = EB, o
 
 def bridge_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward and inverse property spec of every link type in the link tables."""
-    return mapping.bridge_spec(KnowledgeBase(spark, tables_dir).link_tables())
+    return mapping.bridge_spec(KnowledgeBase(spark, tables_dir).fused_links)
 
 
 def export_ntriples_lines(spark: SparkSession, tables_dir: str, entity_base: str = EB,

@@ -96,5 +96,10 @@ class KnowledgeBase:
         return links.link_table(self.cat.relationship, self.cat.relation_type, table,
                                 self._end_maps(table, repaired=True))
 
+    @cached_property
+    def fused_links(self) -> DataFrame:
+        """Rows of all sixteen link tables in one frame (left and right as strings)."""
+        return links.fused_link_rows(self.cat.relationship, self.cat.relation_type, self.end_maps())
+
     def link_tables(self) -> dict[str, DataFrame]:
         return {t.name: self.link_table(t.name) for t in links.LINK_TABLES}

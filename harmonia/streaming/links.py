@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.operators.links import LINK_COLUMNS, LINK_TABLES, EndMaps, link_table
+from harmonia.operators.links import EndMaps, fused_link_rows
 from harmonia.sources.catalogue import CATALOGUE_SCHEMAS
 from harmonia.storage import path_exists
 
@@ -38,16 +38,7 @@ def relationship_stream(spark: SparkSession, source_dir: str, file_glob: str = "
 
 def batch_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: EndMaps) -> DataFrame:
     """All sixteen link tables of a set of relationship rows, in one frame."""
-    parts = []
-    for t in LINK_TABLES:
-        rows = link_table(relationship, relation_type, t, maps)
-        parts.append(rows.select(F.lit(t.name).alias("link_table"),
-                                 F.col(t.left_col).cast("string").alias("left"),
-                                 F.col(t.right_col).cast("string").alias("right"), *LINK_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return fused_link_rows(relationship, relation_type, maps).select(*TARGET_COLUMNS)
 
 
 def run_link_rollup(relationships: DataFrame, relation_type: DataFrame, maps: EndMaps, target_dir: str,
