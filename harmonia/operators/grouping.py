@@ -210,10 +210,11 @@ def group_recordings(seeds: DataFrame, credits: DataFrame) -> Grouping:
               .select(F.col("entry").alias("recording_group")).distinct())
     seeded = works.select(F.col("work_gid").alias("recording_group"), "work_name")
     all_groups = seeded.unionByName(minted.withColumn("work_name", F.lit(None).cast("string")))
-    groups = all_groups.join(last_title.withColumnRenamed("entry", "recording_group"), "recording_group", "left").select(
+    groups = _checkpoint(all_groups.join(
+        last_title.withColumnRenamed("entry", "recording_group"), "recording_group", "left").select(
         "recording_group",
         F.when(F.col("wrote"), F.col("written_name")).otherwise(F.col("work_name")).alias("name"),
-    )
+    ))
     return Grouping(membership, membership_repaired, groups, writers, members, rounds)
 
 

@@ -296,3 +296,23 @@ def fused_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: End
     rows = rows.filter(~F.col("drop_self") | (F.col("left") != F.col("right")))
     return rows.dropDuplicates(["link_table", "left", "right", "link_type"]).select(
         "link_table", "left", "right", *LINK_COLUMNS, "left_class", "right_class")
+
+
+def _end_type(table: LinkTable, side: str) -> str:
+    """Type of a link table column: ids mapped as they are stay bigint, mapped ends are strings."""
+    kinds = {(s.left_map if side == "left" else s.right_map).kind for s in table.sources}
+    return "bigint" if kinds == {"id"} else "string"
+
+
+def link_table_from_fused(fused: DataFrame, table: LinkTable) -> DataFrame:
+    """One link table cut from fused link rows, with its own column names and types.
+
+    A filter on ``link_table`` prunes to that table's partition when the
+    fused rows were written partitioned by ``link_table``.
+    """
+    rows = fused.filter(F.col("link_table") == table.name)
+    return rows.select(
+        F.col("left").cast(_end_type(table, "left")).alias(table.left_col),
+        F.col("right").cast(_end_type(table, "right")).alias(table.right_col),
+        *LINK_COLUMNS,
+    )

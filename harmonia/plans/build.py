@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.operators.links import LINK_TABLES
+from harmonia.operators.links import LINK_TABLES, link_table_from_fused
 from harmonia.plans.analytics import known_entities
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.sources.catalogue import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, Catalogue, table_path
@@ -56,9 +56,16 @@ def write_knowledge_tables(kb: KnowledgeBase, output_dir: str) -> dict[str, Data
         spark, lambda: kb.release_group_recording_group, f"{out}/release_group_recording_group")
     written["release_group_artist"] = _write_once(
         spark, lambda: kb.release_group_artist, f"{out}/release_group_artist")
+    # All sixteen link tables come from one pass over the relationships, staged
+    # partitioned by table; each table then reads only its own partition.
+    staged = f"{out}/_link_rows"
+    if not path_exists(spark, f"{staged}/{DONE_MARKER}"):
+        kb.fused_links.write.mode("overwrite").partitionBy("link_table").parquet(staged)
+        touch(spark, f"{staged}/{DONE_MARKER}")
+    fused = spark.read.parquet(staged)
     for t in LINK_TABLES:
         name = f"link_{t.name}"
-        written[name] = _write_once(spark, lambda t=t: kb.link_table(t.name), f"{out}/{name}")
+        written[name] = _write_once(spark, lambda t=t: link_table_from_fused(fused, t), f"{out}/{name}")
     return written
 
 

@@ -92,3 +92,12 @@ def test_property_names(spark):
     df = spark.createDataFrame([("design/artwork", "{additional} guest & co/x"), ("a b", "{a} {b}")], "l string, r string")
     got = df.select(forward_property(F.col("l")), inverse_property(F.col("r"))).collect()
     assert [tuple(r) for r in got] == [("design_artwork", "_guest___co_x"), ("a_b", "_")]
+
+
+def test_tables_cut_from_fused_rows_equal_per_table_build(kb):
+    from harmonia.operators.links import link_table_from_fused
+    for t in LINK_TABLES:
+        direct = kb.link_table(t.name)
+        cut = link_table_from_fused(kb.fused_links, t)
+        assert cut.schema == direct.schema, t.name
+        assert collections.Counter(map(tuple, cut.collect())) == collections.Counter(map(tuple, direct.collect())), t.name
