@@ -251,11 +251,13 @@ def _end_lookup(maps: EndMaps) -> DataFrame:
     return out
 
 
-def _map_any(rows: DataFrame, key: str, map_col: str, lookup: DataFrame, out: str) -> DataFrame:
-    ident = rows.filter(F.col(map_col) == "id").withColumn(out, F.col(key).cast("string"))
+def _lookup_end(rows: DataFrame, key: str, map_col: str, lookup: DataFrame, out: str) -> DataFrame:
     lk = lookup.select(F.col("map_kind").alias(map_col), F.col("key").alias(key), F.col("value").alias(out))
-    mapped = rows.filter(F.col(map_col) != "id").join(lk, [map_col, key])
-    return ident.unionByName(mapped)
+    return rows.join(lk, [map_col, key])
+
+
+def _keep_end(rows: DataFrame, key: str, out: str) -> DataFrame:
+    return rows.withColumn(out, F.col(key).cast("string"))
 
 
 def link_source_spec(spark, tables: tuple[LinkTable, ...] = LINK_TABLES) -> DataFrame:
@@ -270,7 +272,7 @@ def link_source_spec(spark, tables: tuple[LinkTable, ...] = LINK_TABLES) -> Data
 
 def fused_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: EndMaps,
                     tables: tuple[LinkTable, ...] = LINK_TABLES) -> DataFrame:
-    """Rows of all given link tables in one pass over the relationships.
+    """Rows of all given link tables from one plan over the relationships.
 
     Columns: link_table, left, right (as strings), link_type, link_label,
     reverse_link, left_class, right_class; deduplicated per table on
@@ -280,19 +282,38 @@ def fused_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: End
     table sources, then every end is mapped by one join against a single
     lookup frame of all end mappings, instead of one join chain per table.
     The spec has one row per source, so broadcasting it is bounded.
+
+    Rows are split by whether each end is kept as it is (artist, area,
+    place, label ids) or mapped, one branch per combination the specs use
+    (three for the sixteen tables). Kept ends bypass the lookup join, so
+    their rows are never shuffled for it; the price is one read of the
+    three-column relationship scan per branch, which costs far less than
+    shuffling rows that need no lookup.
     """
     spec = link_source_spec(relationship.sparkSession, tables)
     vocab = link_vocabulary(relation_type)
     typed = (relationship.select("link_type", "entity0", "entity1").join(vocab, "link_type")
              .join(F.broadcast(spec), ["entity_type0", "entity_type1"]))
-    rows = typed.select(
+    typed = typed.select(
         "link_table", "left_map", "right_map", "drop_self", "left_class", "right_class", *LINK_COLUMNS,
         F.when(F.col("swapped"), F.col("entity1")).otherwise(F.col("entity0")).alias("lk"),
         F.when(F.col("swapped"), F.col("entity0")).otherwise(F.col("entity1")).alias("rk"),
     )
     lookup = _end_lookup(maps)
-    rows = _map_any(rows, "lk", "left_map", lookup, "left")
-    rows = _map_any(rows, "rk", "right_map", lookup, "right")
+    # One branch per combination of kept and mapped ends that the specs use;
+    # every row takes exactly the lookup joins its ends need.
+    combos = sorted({(s.left_map.kind == "id", s.right_map.kind == "id") for t in tables for s in t.sources})
+    branches = []
+    for left_kept, right_kept in combos:
+        part = typed.filter((F.col("left_map") == "id") == F.lit(left_kept))
+        part = part.filter((F.col("right_map") == "id") == F.lit(right_kept))
+        part = _keep_end(part, "lk", "left") if left_kept else _lookup_end(part, "lk", "left_map", lookup, "left")
+        part = _keep_end(part, "rk", "right") if right_kept else _lookup_end(part, "rk", "right_map", lookup, "right")
+        branches.append(part.select("link_table", "left", "right", *LINK_COLUMNS, "drop_self",
+                                    "left_class", "right_class"))
+    rows = branches[0]
+    for b in branches[1:]:
+        rows = rows.unionByName(b)
     rows = rows.filter(~F.col("drop_self") | (F.col("left") != F.col("right")))
     return rows.dropDuplicates(["link_table", "left", "right", "link_type"]).select(
         "link_table", "left", "right", *LINK_COLUMNS, "left_class", "right_class")

@@ -101,3 +101,10 @@ def test_tables_cut_from_fused_rows_equal_per_table_build(kb):
         cut = link_table_from_fused(kb.fused_links, t)
         assert cut.schema == direct.schema, t.name
         assert collections.Counter(map(tuple, cut.collect())) == collections.Counter(map(tuple, direct.collect())), t.name
+
+
+def test_fused_rows_read_relationships_once_per_end_combination(kb):
+    # kept-kept, kept-mapped and mapped-mapped ends: three reads, never one per table or source
+    plan = kb.fused_links._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.split("\n") if "Relation [" in line and "entity0" in line]
+    assert len(scans) == 3
