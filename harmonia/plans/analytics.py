@@ -243,3 +243,78 @@ def work_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
                     F.coalesce("artists", F.lit(0)).cast("bigint").alias("artists")))
 
+
+
+def alias_locale_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aliases per entity type and locale, and the share of entities they cover.
+
+    Only aliases of existing entities count. aliases = alias rows, names =
+    distinct (entity, name) pairs (repeated names under new ids count once),
+    entities = distinct entities with such an alias, primary_aliases = rows
+    marked primary, share = entities / all entities of that type. A null
+    locale is its own row. Counts are partial aggregates, so a locale that
+    holds most aliases does not gather its rows in one task.
+    """
+    c = KnowledgeBase(spark, tables_dir).cat
+    existing = (c.artist.select(F.lit("artist").alias("entity_type"), F.col("id").alias("entity"))
+                .unionByName(c.recording.select(F.lit("recording").alias("entity_type"), F.col("id").alias("entity")))
+                .unionByName(c.release.select(F.lit("release").alias("entity_type"), F.col("id").alias("entity"))))
+    totals = existing.groupBy("entity_type").agg(F.count(F.lit(1)).alias("total"))
+    aliases = c.alias.select("entity_type", "entity", "name", "locale", "is_primary").join(
+        existing, ["entity_type", "entity"], "left_semi")
+    per_locale = aliases.groupBy("entity_type", "locale").agg(
+        F.count(F.lit(1)).alias("aliases"),
+        F.countDistinct("entity", "name").alias("names"),
+        F.countDistinct("entity").alias("entities"),
+        F.count_if(F.col("is_primary")).alias("primary_aliases"),
+    )
+    return per_locale.join(totals, "entity_type").select(
+        "entity_type", "locale", "aliases", "names", "entities", "primary_aliases",
+        (F.col("entities") / F.col("total")).alias("share"))
+
+
+def recording_group_length_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length spread of the recordings in each recording group, to spot groups merging different songs.
+
+    One row per recording group: recordings = distinct member recordings,
+    timed = those with a length; shortest, median and longest length in ms
+    over timed members, and spread = longest / shortest (null without a
+    positive shortest length). The median is the lower median from a
+    quantile sketch (exact for groups of up to 10,000 timed members), so a
+    very large group is summarised in bounded memory per task.
+    """
+    kb = KnowledgeBase(spark, tables_dir)
+    members = kb.membership.select("recording_group", "recording_id").distinct()
+    lengths = kb.cat.recording.select(F.col("id").alias("recording_id"), "length_ms")
+    per_group = members.join(lengths, "recording_id").groupBy("recording_group").agg(
+        F.count(F.lit(1)).alias("recordings"),
+        F.count("length_ms").alias("timed"),
+        F.min("length_ms").alias("shortest_ms"),
+        F.percentile_approx("length_ms", 0.5, 10000).alias("median_ms"),
+        F.max("length_ms").alias("longest_ms"),
+    )
+    out = kb.recording_groups.join(per_group, "recording_group", "left")
+    return out.select(
+        "recording_group", "name",
+        F.coalesce("recordings", F.lit(0)).cast("bigint").alias("recordings"),
+        F.coalesce("timed", F.lit(0)).cast("bigint").alias("timed"),
+        "shortest_ms", "median_ms", "longest_ms",
+        F.when(F.col("shortest_ms") > 0, F.col("longest_ms") / F.col("shortest_ms")).alias("spread"),
+    )
+
+
+def label_release_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release groups each label reaches through typed links, per link type.
+
+    From the label to release group link table: one row per (label, link
+    type) with the number of distinct release groups; labels are existing
+    establishments of kind label, named.
+    """
+    kb = KnowledgeBase(spark, tables_dir)
+    links = kb.link_table("label_release_group")
+    counts = links.groupBy("label_id", "link_type", "link_label").agg(
+        F.countDistinct("release_group").alias("release_groups"))
+    labels = kb.cat.establishment.filter(F.col("kind") == "label").select(
+        F.col("id").alias("label_id"), F.col("name").alias("label_name"))
+    return counts.join(labels, "label_id").select(
+        "label_id", "label_name", "link_type", "link_label", "release_groups")
