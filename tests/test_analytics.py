@@ -35,3 +35,54 @@ def test_length_spread_equals_python(spark, tables_set):
             assert row.spread == pytest.approx(timed[-1] / timed[0])
         else:
             assert row.spread is None
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_area_ancestors_equal_breadth_first_search(spark, tables_set):
+    d = data_dir(tables_set)
+    edges = collections.defaultdict(set)
+    for r in KnowledgeBase(spark, d).link_table("area_area").collect():
+        edges[r.area_id].add(r.area_id2)
+    expected = {}
+    for start in edges:
+        frontier, depth, seen = {start}, 0, {}
+        while frontier:
+            depth += 1
+            nxt = set()
+            for v in frontier:
+                for w in edges.get(v, ()):
+                    if w not in seen:
+                        seen[w] = depth
+                        nxt.add(w)
+            frontier = nxt
+        for w, k in seen.items():
+            expected[(start, w)] = k
+    got = [(r.area_id, r.ancestor, r.depth) for r in analytics.area_ancestors(spark, d).collect()]
+    assert len(got) == len({(a, b) for a, b, _ in got})
+    assert {(a, b): k for a, b, k in got} == expected
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_artist_components_equal_union_find(spark, tables_set):
+    d = data_dir(tables_set)
+    kb = KnowledgeBase(spark, d)
+    ids = {r.id for r in kb.cat.artist.select("id").collect()}
+    parent = {v: v for v in ids}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for r in kb.link_table("artist_artist").collect():
+        if r.artist in ids and r.artist2 in ids:
+            a, b = find(r.artist), find(r.artist2)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = collections.defaultdict(list)
+    for v in ids:
+        members[find(v)].append(v)
+    expected = {v: min(vs) for vs in members.values() for v in vs}
+    got = {r.artist: r.component for r in analytics.artist_components(spark, d).collect()}
+    assert got == expected
