@@ -86,3 +86,68 @@ def test_artist_components_equal_union_find(spark, tables_set):
     expected = {v: min(vs) for vs in members.values() for v in vs}
     got = {r.artist: r.component for r in analytics.artist_components(spark, d).collect()}
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def small_graph(spark):
+    from harmonia.plans import graph
+    return [tuple(r) for r in graph.graph_triples(spark, data_dir("sf0.001")).collect()]
+
+
+def test_entity_degree_equals_python(spark, small_graph):
+    out_links, out_literals, in_links = (collections.Counter() for _ in range(3))
+    iris = set()
+    for s, _, o, kind, _, _ in small_graph:
+        iris.add(s)
+        if kind == "iri":
+            iris.add(o)
+            out_links[s] += 1
+            in_links[o] += 1
+        else:
+            out_literals[s] += 1
+    expected = {i: (out_links[i], out_literals[i], in_links[i]) for i in iris}
+    got = {r.iri: (r.out_links, r.out_literals, r.in_links)
+           for r in analytics.entity_degree(spark, data_dir("sf0.001")).collect()}
+    assert got == expected
+
+
+def test_predicate_stats_equal_python(spark, small_graph):
+    triples, subjects, objects = collections.Counter(), collections.defaultdict(set), collections.defaultdict(set)
+    for s, p, o, kind, dt, lang in small_graph:
+        triples[p] += 1
+        subjects[p].add(s)
+        objects[p].add((o, kind, dt, lang))
+    expected = {p: (triples[p], len(subjects[p]), len(objects[p])) for p in triples}
+    d = data_dir("sf0.001")
+    got = {r.predicate: (r.triples, r.subjects, r.objects) for r in analytics.predicate_stats(spark, d).collect()}
+    assert got == expected
+    approx = {r.predicate: r for r in analytics.approx_predicate_stats(spark, d).collect()}
+    assert set(approx) == set(expected)
+    for p, (n, subj, obj) in expected.items():
+        assert approx[p].triples == n
+        for exact, est in ((subj, approx[p].subjects), (obj, approx[p].objects)):
+            assert est == exact if exact <= 100 else abs(est - exact) <= 0.05 * exact
+
+
+def test_surface_index_and_ambiguity_equal_python(spark):
+    from harmonia.plans import graph
+    d = data_dir("sf0.01")
+    kb = KnowledgeBase(spark, d)
+    forms = [(r.kind, r.uri, list(r.surfaces)) for r in graph.entity_surface_forms(kb).collect()]
+    index = collections.Counter()
+    for kind, uri, surfaces in forms:
+        for s in surfaces:
+            if s != "":
+                index[(s.lower(), kind, uri)] += 1
+    got = {(r.surface_key, r.kind, r.uri): r.occurrences for r in graph.surface_form_index(spark, d).collect()}
+    # Python and the JVM agree on lower case for these texts; a key that differs would show here
+    assert got == dict(index)
+    per_key = collections.defaultdict(lambda: [set(), set(), 0])
+    for (key, kind, uri), n in index.items():
+        per_key[key][0].add(uri)
+        per_key[key][1].add(kind)
+        per_key[key][2] += n
+    expected = {k: (len(u), len(kd), n) for k, (u, kd, n) in per_key.items() if len(u) >= 2}
+    amb = {r.surface_key: (r.entities, r.kinds, r.occurrences)
+           for r in graph.surface_form_ambiguity(spark, d).collect()}
+    assert amb == expected
