@@ -151,3 +151,90 @@ def test_surface_index_and_ambiguity_equal_python(spark):
     amb = {r.surface_key: (r.entities, r.kinds, r.occurrences)
            for r in graph.surface_form_ambiguity(spark, d).collect()}
     assert amb == expected
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_group_reports_equal_python(spark, tables_set):
+    d = data_dir(tables_set)
+    kb = KnowledgeBase(spark, d)
+    c = kb.cat
+    members = collections.defaultdict(set)
+    for r in kb.membership.collect():
+        members[r.recording_group].add(r.recording_id)
+    artists = collections.defaultdict(set)
+    for r in kb.recording_group_artist.collect():
+        artists[r.recording_group].add(r.artist)
+    tracks = collections.defaultdict(set)
+    for r in c.track.select("id", "recording").collect():
+        tracks[r.recording].add(r.id)
+    rgs = collections.defaultdict(set)
+    for r in kb.release_group_recording_group.collect():
+        rgs[r.recording_group].add(r.release_group)
+    names = {r.recording_group: r.name for r in kb.recording_groups.collect()}
+    expected = {}
+    for g, name in names.items():
+        t = set().union(*(tracks.get(m, set()) for m in members.get(g, ())))
+        expected[g] = (name, len(members.get(g, ())), len(artists.get(g, ())), len(t), len(rgs.get(g, ())))
+    got = {r.recording_group: (r.name, r.recordings, r.artists, r.tracks, r.release_groups)
+           for r in analytics.recording_group_stats(spark, d).collect()}
+    assert got == expected
+    order = sorted(expected, key=lambda g: (-expected[g][3], g.encode()))[:100]
+    top = [(r.rank, r.recording_group, r.name, r.tracks)
+           for r in analytics.top_recording_groups_by_tracks(spark, d).orderBy("rank").collect()]
+    assert top == [(i + 1, g, expected[g][0], expected[g][3]) for i, g in enumerate(order)]
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_credit_reports_equal_python(spark, tables_set):
+    d = data_dir(tables_set)
+    kb = KnowledgeBase(spark, d)
+    credits = [tuple(r) for r in kb.credits.collect()]
+    recs, rows = collections.defaultdict(set), collections.Counter()
+    per_artist_recs, per_artist_titles = collections.defaultdict(set), collections.defaultdict(set)
+    for rec, artist, title in credits:
+        recs[(artist, title)].add(rec)
+        rows[(artist, title)] += 1
+        per_artist_recs[artist].add(rec)
+        if title is not None:
+            per_artist_titles[artist].add(title)
+    got = {(r.artist, r.folded_title): (r.recordings, r.credit_rows)
+           for r in analytics.grouping.credit_title_groups(kb.credits).collect()}
+    assert got == {k: (len(v), rows[k]) for k, v in recs.items()}
+
+    def order_key(k):
+        artist, title = k
+        return (-len(recs[k]), artist, title is not None, (title or "").encode("utf-8"))
+
+    top = sorted(recs, key=order_key)[:100]
+    hh = [(r.rank, r.artist, r.folded_title, r.recordings)
+          for r in analytics.folded_title_heavy_hitters(spark, d).orderBy("rank").collect()]
+    assert hh == [(i + 1, a, t, len(recs[(a, t)])) for i, (a, t) in enumerate(top)]
+    approx = {r.artist: (r.recordings, r.titles) for r in analytics.approx_titles_per_artist(spark, d).collect()}
+    assert set(approx) == set(per_artist_recs)
+    for a, (n, titles) in approx.items():
+        exact = len(per_artist_titles[a])
+        assert n == len(per_artist_recs[a])
+        assert titles == exact if exact <= 100 else abs(titles - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_work_versions_equal_python(spark, tables_set):
+    d = data_dir(tables_set)
+    kb = KnowledgeBase(spark, d)
+    seeds = collections.defaultdict(set)
+    for r in kb.seeds.collect():
+        seeds[r.work_id].add(r.recording_id)
+    groups_of = collections.defaultdict(set)
+    for r in kb.membership.collect():
+        groups_of[r.recording_id].add(r.recording_group)
+    artists_of = collections.defaultdict(set)
+    for rec, artist, _ in (tuple(r) for r in kb.credits.collect()):
+        artists_of[rec].add(artist)
+    names = {r.id: r.name for r in kb.cat.composition.collect()}
+    expected = {}
+    for w, rs in seeds.items():
+        g = set().union(*(groups_of.get(r, set()) for r in rs))
+        a = set().union(*(artists_of.get(r, set()) for r in rs))
+        expected[w] = (names[w], len(rs), len(g), len(a))
+    got = {r.work_id: (r.name, r.recordings, r.groups, r.artists) for r in analytics.work_versions(spark, d).collect()}
+    assert got == expected
