@@ -1,15 +1,19 @@
 """Group-level link tables maintained from relationship rows read as a stream.
 
-Each micro-batch maps its relationship rows to the sixteen link tables with
-the same code as the batch build, against static recording groups and
-catalogue tables. New keys are appended to one target table partitioned by
-``batch`` and ``link_table``:
-
-* a key already present in an earlier batch is not written again, so every
-  link table in the target is deduplicated on (left, right, link_type);
-* a batch always writes to its own ``batch=<id>`` folder with overwrite, so a
-  batch replayed after a restart replaces its own output instead of adding
-  to it; together with the stream checkpoint no row is lost or repeated.
+The stream maps its relationship rows to the sixteen link tables with the
+same plan as the batch build, joined to static recording groups and
+catalogue tables. Its final deduplication on (link_table, left, right,
+link_type) is a stateful streaming step: the keys already emitted live in
+the RocksDB state store (local disk, snapshotted to the checkpoint
+location), so a micro-batch costs the size of its own rows, not of the
+history, and every key is emitted once:
+
+* each batch writes only new keys, to its own ``batch=<id>`` folder with
+  overwrite, partitioned by ``link_table``; the target holds every link
+  table deduplicated;
+* a batch replayed after a restart starts from the state of the batch
+  before it, emits the same keys and replaces its own folder, so together
+  with the stream checkpoint no row is lost or repeated.
 
 Late rows need no special care: links have no event-time window, and a late
 row simply adds its key when it arrives.
@@ -18,11 +22,10 @@ row simply adds its key when it arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harmonia.operators.links import EndMaps, fused_link_rows
 from harmonia.sources.catalogue import CATALOGUE_SCHEMAS
-from harmonia.storage import path_exists
+from harmonia.streaming.edits import ROCKSDB_PROVIDER
 
 TARGET_COLUMNS = ("link_table", "left", "right", "link_type", "link_label", "reverse_link")
 
@@ -42,21 +45,23 @@ def batch_link_rows(relationship: DataFrame, relation_type: DataFrame, maps: End
 
 
 def run_link_rollup(relationships: DataFrame, relation_type: DataFrame, maps: EndMaps, target_dir: str,
-                    checkpoint_location: str) -> None:
-    """Run the stream until all available input is processed."""
+                    checkpoint_location: str, state_store_provider: str | None = ROCKSDB_PROVIDER) -> None:
+    """Run the stream until all available input is processed.
+
+    ``state_store_provider`` is set on the session before the query starts
+    (pass None to keep the session's); a restarted query must use the same
+    provider as the run that wrote its checkpoint.
+    """
     spark = relationships.sparkSession
+    if state_store_provider:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store_provider)
     target = target_dir.rstrip("/")
-    keys = ["link_table", "left", "right", "link_type"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_link_rows(batch, relation_type, maps)
-        if path_exists(spark, target):
-            earlier = spark.read.parquet(target).filter(F.col("batch") < batch_id).select(*keys)
-            rows = rows.join(earlier, keys, "left_anti")
-        rows.select(*TARGET_COLUMNS).write.mode("overwrite").partitionBy("link_table").parquet(
-            f"{target}/batch={batch_id}")
+    def write_new_keys(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("link_table").parquet(f"{target}/batch={batch_id}")
 
-    query = (relationships.writeStream.foreachBatch(upsert)
+    query = (batch_link_rows(relationships, relation_type, maps).writeStream.outputMode("append")
+             .foreachBatch(write_new_keys)
              .option("checkpointLocation", checkpoint_location)
              .trigger(availableNow=True).start())
     query.awaitTermination()
