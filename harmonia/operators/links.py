@@ -114,7 +114,7 @@ LINK_TABLES: tuple[LinkTable, ...] = (
     LinkTable("recording_group_recording_group", "recording_group", "recording_group2",
               "RecordingGroup", "RecordingGroup", (
                   _src("recording", "recording", BY_RECORDING, BY_RECORDING, swapped=True),
-                  # work links compare entity0 with recording ids, as the original build did
+                  # work links compare entity0 with recording ids: the default table definition
                   _src("work", "work", BY_WORK, BY_RECORDING, swapped=True),
               ), drop_self=True),
     LinkTable("release_group_release_group", "release_group", "release_group2",
@@ -126,7 +126,7 @@ LINK_TABLES: tuple[LinkTable, ...] = (
         _src("area", "recording", right_map=BY_RECORDING),
         _src("area", "work", right_map=BY_WORK),
     )),
-    # area-release links compare the release id with release group ids, as the original build did
+    # area-release links compare the release id with release group ids: the default table definition
     LinkTable("area_release_group", "area_id", "release_group", "Area", "ReleaseGroup", (
         _src("area", "release", right_map=BY_RELEASE_GROUP),
     )),
