@@ -318,3 +318,33 @@ def label_release_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("label_id"), F.col("name").alias("label_name"))
     return counts.join(labels, "label_id").select(
         "label_id", "label_name", "link_type", "link_label", "release_groups")
+
+
+RELEASE_GROUP_LINK_KINDS = ("artist", "label", "place", "area", "release_group")
+
+
+def release_group_link_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed links of each release group, counted by the kind of entity at the other end.
+
+    Counts rows of the group-level link tables that hold the release group:
+    artist, label, place and area links (the release group is their right
+    end) and release group links (either end). One row per release group;
+    total_links sums the kinds. The counts are one conditional aggregate
+    over the fused link rows, so every link table is read in the same plan
+    and a release group with very many links is counted by partial sums.
+    """
+    kb = KnowledgeBase(spark, tables_dir)
+    fused = kb.fused_links
+    one_end = fused.filter(F.col("link_table").isin(
+        "artist_release_group", "label_release_group", "place_release_group", "area_release_group")).select(
+        F.col("right").alias("release_group"),
+        F.regexp_replace("link_table", "_release_group$", "").alias("kind"))
+    between = fused.filter(F.col("link_table") == "release_group_release_group").select(
+        F.explode(F.array("left", "right")).alias("release_group"), F.lit("release_group").alias("kind"))
+    counts = one_end.unionByName(between).groupBy("release_group").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_links") for k in RELEASE_GROUP_LINK_KINDS],
+        F.count(F.lit(1)).alias("total_links"))
+    rg = kb.cat.release_group.select(F.col("gid").alias("release_group"), "name")
+    cols = [f"{k}_links" for k in RELEASE_GROUP_LINK_KINDS] + ["total_links"]
+    return rg.join(counts, "release_group", "left").select(
+        "release_group", "name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
