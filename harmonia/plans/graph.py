@@ -234,3 +234,8 @@ def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str
         F.substring_index("value", "\t", 1).alias("uri"),
         F.array(F.expr("substring(value, length(substring_index(value, '\t', 1)) + 2)")).alias("surfaces"))
     return forms.unionByName(label_rows.select("kind", "uri", "surfaces"))
+
+
+def surface_form_collisions_by_kind(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
+    """Surface strings shared by entities of different kinds, with entities per kind."""
+    return surface.surface_collisions_by_kind(surface_form_index(spark, tables_dir, entity_base))

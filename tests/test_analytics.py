@@ -238,3 +238,19 @@ def test_work_versions_equal_python(spark, tables_set):
         expected[w] = (names[w], len(rs), len(g), len(a))
     got = {r.work_id: (r.name, r.recordings, r.groups, r.artists) for r in analytics.work_versions(spark, d).collect()}
     assert got == expected
+
+
+def test_surface_collisions_by_kind_equal_python(spark):
+    from harmonia.plans import graph
+    d = data_dir("sf0.01")
+    index = [(r.surface_key, r.kind, r.uri) for r in graph.surface_form_index(spark, d).collect()]
+    per_key = collections.defaultdict(lambda: collections.defaultdict(set))
+    for key, kind, uri in index:
+        per_key[key][kind].add(uri)
+    expected = {k: (len(kinds), len(kinds.get("artist", ())), len(kinds.get("recording_group", ())),
+                    len(kinds.get("release_group", ())))
+                for k, kinds in per_key.items() if len(kinds) >= 2}
+    got = {r.surface_key: (r.kinds, r.artist_entities, r.recording_group_entities, r.release_group_entities)
+           for r in graph.surface_form_collisions_by_kind(spark, d).collect()}
+    assert got == expected
+    assert expected
