@@ -41,9 +41,13 @@ def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of artists named together in credits, with credit, recording and release-group counts.
 
     Pairs come from distinct (credit, artist) rows, so a credit contributes
-    each pair once. Recordings and release groups are counted per credit
-    first (each belongs to exactly one credit), then summed over a pair's
-    credits.
+    each pair once. The pairs are the result itself: a credit naming k
+    artists yields k(k-1)/2 of them, and a credit names a handful of artists
+    (one per position), so the self join on the credit id grows with the
+    output, not beyond it; the join key is the credit, never an artist, so
+    a catch-all artist on many credits adds no hot key. Recordings and
+    release groups are counted per credit first (each belongs to exactly
+    one credit), then summed over a pair's credits.
     """
     kb = KnowledgeBase(spark, tables_dir)
     acn = kb.cat.artist_credit_name.select("artist_credit", "artist").distinct()
