@@ -70,7 +70,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         updated = labels.join(msgs, "v", "left").select(
             "v", F.least("label", F.coalesce("msg", "label")).alias("label"), F.col("label").alias("old")
         ).checkpoint(eager=True)
-        changed = updated.filter(F.col("label") < F.col("old")).select("v", "label").checkpoint(eager=True)
+        # a filter over the checkpointed labels: its lineage ends at that checkpoint
+        changed = updated.filter(F.col("label") < F.col("old")).select("v", "label")
         labels = updated.select("v", "label")
         if changed.isEmpty():
             break
