@@ -25,8 +25,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col("src").alias("mid"), F.col("dst").alias("nxt")).distinct()
     e = e.checkpoint(eager=True)
-    known = e.select(F.col("mid").alias("src"), F.col("nxt").alias("dst"), F.lit(1).alias("depth")).checkpoint(
-        eager=True)
+    # a projection of the checkpointed edges: its lineage ends at that checkpoint
+    known = e.select(F.col("mid").alias("src"), F.col("nxt").alias("dst"), F.lit(1).alias("depth"))
     frontier = known
     depth = 1
     pieces = [known]
