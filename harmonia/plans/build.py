@@ -283,7 +283,7 @@ def load_catalogue_dump(spark: SparkSession, dump_dir: str, output_dir: str,
         loaded = spark.read.parquet(f"{out}/{name}")
         matches = None
         if reference_dir is not None:
-            ref = Catalogue(spark, reference_dir).__getattr__(name)
+            ref = getattr(Catalogue(spark, reference_dir), name)
             matches = loaded.exceptAll(ref).isEmpty() and ref.exceptAll(loaded).isEmpty()
         stats.append((name, loaded.count(), matches))
     return spark.createDataFrame(stats, "table_name string, rows bigint, matches boolean")
