@@ -52,27 +52,35 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component) with component = smallest vertex id in its component.
 
-    Min-label propagation over undirected edges: each round every vertex
-    takes the smallest label among itself and its neighbours; only vertices
-    whose label changed send messages in the next round. Stops when no label
-    changes. Messages are combined per vertex by a partial min aggregate, so
-    a hub vertex never gathers its edges into one task.
+    Alternates two steps until the edges stay as they are. The large-star step
+    ties every neighbour above a vertex to the smallest vertex around it; the
+    small-star step ties a vertex and its smaller neighbours to the smallest of
+    them. Chains shrink by a factor each time, so long paths take a few rounds
+    and end as stars around the component's smallest vertex. Minima are
+    combined before the shuffle, and a hub's join partition can be split.
     """
     checkpoint_dir(vertices.sparkSession)
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).filter(
-        F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    changed = labels
-    while True:
-        msgs = (changed.select(F.col("v").alias("src"), "label").join(und, "src")
-                .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("msg")))
-        updated = labels.join(msgs, "v", "left").select(
-            "v", F.least("label", F.coalesce("msg", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint(eager=True)
-        # a filter over the checkpointed labels: its lineage ends at that checkpoint
-        changed = updated.filter(F.col("label") < F.col("old")).select("v", "label")
-        labels = updated.select("v", "label")
-        if changed.isEmpty():
+    pairs = edges.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint(eager=True)
+    seen = _edge_digest(pairs)
+    while seen[0]:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        near = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(near, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint(eager=True)
+        now = _edge_digest(pairs)
+        if now == seen:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        seen = now
+    found = pairs.groupBy("u").agg(F.min("v").alias("component"))
+    return vertices.select(F.col("v").alias("vertex")).distinct().join(
+        found, F.col("vertex") == F.col("u"), "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
+
+
+def _edge_digest(pairs: DataFrame) -> tuple:
+    """Number and hash sum of the edges; equal for equal sets."""
+    hashed = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return tuple(pairs.agg(F.count("*"), hashed).first())
