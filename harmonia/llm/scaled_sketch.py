@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm.texts import ODD, flat_bytes, mixed, slices, word_hashes
+from harmonia.llm.texts import ODD, flat_bytes, mixed, range_cuts, slices, word_hashes
 from harmonia.sources.catalogue import table_path
 
 SHINGLE_WORDS = 5
@@ -82,8 +82,7 @@ def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     and the driver sees only the ranges' borders.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.unique(np.array(rows.approxQuantile("id", [k / parts for k in range(1, parts)], 0.2 / parts), np.int64))
+    cuts = range_cuts(rows, "id", int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     @F.arrow_udf("int")
     def part_of(ids: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.suffix_array import suffix_array
-from harmonia.llm.texts import ODD, flat_bytes, mixed
+from harmonia.llm.texts import ODD, flat_bytes, mixed, unused_name
 from harmonia.sources.catalogue import table_path
 from harmonia.storage import checkpoint_dir
 
@@ -222,5 +222,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     joined = docs.join(spans, docs["doc_id"] == spans["id"], "left")
     text, changed = kept(docs["text"], spans["spans"]), spans["spans"].isNotNull()
     columns = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(docs["n_chars"])}
-    done = joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns], changed.alias("_changed"))
-    return done.filter(~F.col("_changed") | (F.trim("text") != "")).drop("_changed")
+    flag = unused_name(docs, "changed")
+    done = joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns], changed.alias(flag))
+    return done.filter(~F.col(flag) | (F.trim("text") != "")).drop(flag)

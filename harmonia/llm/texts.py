@@ -21,6 +21,12 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def range_cuts(frame: DataFrame, column: str, parts: int) -> np.ndarray:
+    """Values that cut a long column into about ``parts`` ranges of equal size; fewer where values repeat."""
+    shares = [k / parts for k in range(1, parts)]
+    return np.unique(np.array(frame.approxQuantile(column, shares, 0.2 / parts) if shares else [], np.int64))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and len(texts) + 1 offsets (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
