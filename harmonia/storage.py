@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,6 +42,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def saved(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame as Parquet into a new scratch folder and return it as read from there.
+
+    Like a reliable checkpoint, this cuts the lineage and survives lost
+    executors; later steps read only the columns they need, and the planner
+    knows the size.
+    """
+    folder = scratch_dir(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
