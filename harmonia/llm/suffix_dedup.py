@@ -14,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.suffix_array import suffix_array
 from harmonia.llm.texts import ODD, flat_bytes, mixed, unused_name
 from harmonia.sources.catalogue import table_path
-from harmonia.storage import checkpoint_dir
+from harmonia.storage import saved
 
 LENGTH = 200
 ANCHOR = 48
@@ -135,11 +136,23 @@ def _sort_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"anchor": anchor[row], "content": content[row], "first": first, "last": last})
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """(id, body) for (id, text): compressed texts, which make joins move half as much."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            bodies = [squeeze.compress((t.as_py() or "").encode()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bodies, pa.binary())], ["id", "body"])
+
+    return docs.select("id", "text").mapInArrow(pack, "id long, body binary")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Surroundings of the anchors listed for each text."""
+    unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        for text, listed in zip(batch.column(0), batch.column(1)):
-            raw, spots = (text.as_py() or "").encode(), listed.as_py()
+        for body, listed in zip(batch.column(0), batch.column(1)):
+            raw, spots = unpack.decompress(body.as_py()), listed.as_py()
             around = [raw[s["at"] - s["far"]:s["at"] - s["near"] + LENGTH] for s in spots]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s[c] for s in spots], t) for c, t in (("anchor", pa.int64()), ("content", pa.int64()), ("times", pa.int64()),
@@ -154,15 +167,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     surroundings are cut from the texts, one copy of each; a passage shared by
     thousands of documents is one row with its number of copies.
     """
-    checkpoint_dir(docs.sparkSession)
     found = docs.mapInArrow(_anchored, "id long, anchor long, content long, at long, far short, near short")
     twice = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    hits = found.join(twice, "anchor").checkpoint()
+    hits = saved(found.join(twice, "anchor"), "anchors")
     spot = F.min(F.struct("id", "at", "far", "near"))
     kinds = hits.groupBy("anchor", "content").agg(F.count("*").alias("times"), spot.alias("spot"))
     wanted = kinds.groupBy(F.col("spot.id").alias("wanted_id")).agg(F.collect_list(F.struct(
         "anchor", "content", "times", "spot.at", "spot.far", "spot.near")).alias("spots"))
-    around = docs.join(wanted, docs["id"] == wanted["wanted_id"]).select("text", "spots").mapInArrow(
+    bodies = packed_texts(docs)
+    around = bodies.join(wanted, bodies["id"] == wanted["wanted_id"]).select("body", "spots").mapInArrow(
         _cut, "anchor long, content long, times long, far short, near short, around binary")
     buckets = 1 + hits.count() // BUCKET_ROWS
     repeats = around.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket").applyInArrow(
@@ -192,16 +205,17 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select(F.col("doc_id").alias("id"), "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for text, listed in zip(batch.column(1), batch.column(2)):
-                raw, spans = (text.as_py() or "").encode(), merged_spans(listed.as_py())
+            for body, listed in zip(batch.column(1), batch.column(2)):
+                raw, spans = unpack.decompress(body.as_py()), merged_spans(listed.as_py())
                 rows.append((len(raw), sum(b - a for a, b in spans), len(spans), hashlib.sha256(without(raw, spans)).hexdigest()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string())))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return docs.join(repeated_passages(docs), "id", "left").select("id", "text", "spans").mapInArrow(
+    return packed_texts(docs).join(repeated_passages(docs), "id", "left").select("id", "body", "spans").mapInArrow(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
