@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 ESCAPE = (1 << 15) - 1
 HEADER = 5
 BLOCK_BYTES = 1 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
+MARKS = ".,;:!?|%$#&*"
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,14 +124,33 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian uint32."""
         pieces = (text or "").replace("\n", " ").split(" ")
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-            new = list(dict.fromkeys(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        new = {p: self._parts(p) for p in pieces if p not in self.known}
+        parts = list({x for two in new.values() for x in two if x not in self.known})
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self.known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for piece, (word, marks) in new.items():
+            self.known[piece] = self.known[word] + self.known[marks]
         return b"".join(map(self.known.__getitem__, pieces))
 
+    @staticmethod
+    def _parts(piece: str) -> tuple[str, str]:
+        """A word of letters without the marks after it, in small letters if it's plain ASCII; other pieces whole.
+
+        The tokenizer always cuts between a letter and a mark, and ignores case.
+        """
+        word = piece.rstrip(MARKS)
+        if not word.isalpha():
+            return piece, ""
+        return word.lower() if word.isascii() else word, piece[len(word):]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that it keeps the words it knows."""
+    return WordEncoder(tokenizer_path)
+
 
 def write_packed(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
@@ -141,7 +162,7 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, before, end = WordEncoder(tokenizer_path), 0, struct.pack("<I", end_id)
+        encoder, before, end = word_encoder(tokenizer_path), 0, struct.pack("<I", end_id)
         for batch in batches:
             for part in slices(batch, 1, BLOCK_BYTES):
                 texts = [encoder.encode(text) + end for text in part.column(1).to_pylist()]

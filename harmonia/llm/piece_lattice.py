@@ -25,9 +25,9 @@ from harmonia.sources.catalogue import table_path
 SPACE = "▁"
 WORDS = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+"
 SPACED_WORDS = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
-PART_DOCUMENTS = 10_000
-HELD_WORDS = 1_000_000
-SLICE_BYTES = 1 << 22
+PART_DOCUMENTS = 5_000
+HELD_WORDS = 200_000
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
