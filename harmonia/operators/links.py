@@ -186,8 +186,9 @@ class EndMaps:
             return self.recording_groups.select(F.col("recording_id").alias("key"),
                                                 F.col("recording_group").cast("string").alias("value"))
         if end.kind == "work":
+            # a work has a row per recording; one per group keeps links from multiplying
             return self.recording_groups.filter(F.col("work_id").isNotNull()).select(
-                F.col("work_id").alias("key"), F.col("recording_group").cast("string").alias("value"))
+                F.col("work_id").alias("key"), F.col("recording_group").cast("string").alias("value")).distinct()
         if end.kind == "release_group":
             return self.release_group.select(F.col("id").alias("key"), F.col("gid").alias("value"))
         if end.kind == "release":

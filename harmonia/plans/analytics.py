@@ -10,31 +10,21 @@ exact and large ones cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from harmonia.operators import graphs, grouping
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
 
-# Estimates at or below this bound are replaced by an exact count; it lies far
-# above 100 relative to the 1% error of the sketch.
-EXACT_BELOW = 150
-SKETCH_RSD = 0.01
+SKETCH_LG_ENTRIES = 14
 
 
-def _approx_then_exact(rows: DataFrame, keys: list[str], value, out: str, sketch_value=None) -> DataFrame:
-    """Approximate distinct count of ``value`` per ``keys``, exact where small.
-
-    ``sketch_value`` (default ``value``) is what the sketch hashes, e.g. a
-    64-bit hash of a composite value.
-    """
-    sketch_value = value if sketch_value is None else sketch_value
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct(sketch_value, SKETCH_RSD).alias("_approx"))
-    small = approx.filter(F.col("_approx") <= EXACT_BELOW).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct(value).alias("_exact"))
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(out))
+def _distinct_estimate(column: str) -> Column:
+    """Distinct non-null values by a theta sketch: exact up to its 16,384 entries, within about 2% beyond."""
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))  # the sketch itself would pass over empty strings
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LG_ENTRIES)).cast("double")
 
 
 def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +100,8 @@ def folded_title_heavy_hitters(spark: SparkSession, tables_dir: str, n: int = 10
 def approx_titles_per_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct recordings and approximate distinct folded titles per credited artist."""
     credits = KnowledgeBase(spark, tables_dir).credits
-    recs = credits.groupBy("artist").agg(F.countDistinct("recording_id").alias("recordings"))
-    titles = _approx_then_exact(credits, ["artist"], "folded_title", "titles")
-    return recs.join(titles, "artist").select("artist", "recordings", "titles")
+    return credits.groupBy("artist").agg(F.countDistinct("recording_id").alias("recordings"),
+                                         _distinct_estimate("folded_title").alias("titles"))
 
 
 def duplicate_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,12 +182,8 @@ def approx_predicate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact triples, approximate distinct subjects and objects per predicate."""
     t = Graph(KnowledgeBase(spark, tables_dir)).all().withColumn(
         "object_hash", F.xxhash64("object", "object_kind", "datatype", "lang"))
-    t = t.checkpoint(eager=True)
-    triples = t.groupBy("predicate").agg(F.count(F.lit(1)).alias("triples"))
-    subjects = _approx_then_exact(t, ["predicate"], "subject", "subjects")
-    objects = _approx_then_exact(t, ["predicate"], _object_key(), "objects", sketch_value="object_hash")
-    return triples.join(subjects, "predicate").join(objects, "predicate").select(
-        "predicate", "triples", "subjects", "objects")
+    return t.groupBy("predicate").agg(F.count(F.lit(1)).alias("triples"), _distinct_estimate("subject").alias("subjects"),
+                                      _distinct_estimate("object_hash").alias("objects"))
 
 
 def area_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,9 +268,9 @@ def recording_group_length_spread(spark: SparkSession, tables_dir: str) -> DataF
     One row per recording group: recordings = distinct member recordings,
     timed = those with a length; shortest, median and longest length in ms
     over timed members, and spread = longest / shortest (null without a
-    positive shortest length). The median is the lower median from a
-    quantile sketch (exact for groups of up to 10,000 timed members), so a
-    very large group is summarised in bounded memory per task.
+    positive shortest length). The lower median comes from the number of
+    members per group and length, so a very large group is counted before
+    it meets in one task.
     """
     kb = KnowledgeBase(spark, tables_dir)
     members = kb.membership.select("recording_group", "recording_id").distinct()
@@ -294,10 +279,16 @@ def recording_group_length_spread(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("recordings"),
         F.count("length_ms").alias("timed"),
         F.min("length_ms").alias("shortest_ms"),
-        F.percentile_approx("length_ms", 0.5, 10000).alias("median_ms"),
         F.max("length_ms").alias("longest_ms"),
     )
-    out = kb.recording_groups.join(per_group, "recording_group", "left")
+    by_length = Window.partitionBy("recording_group").orderBy("length_ms")
+    of_length = members.join(lengths, "recording_id").filter("length_ms is not null").groupBy(
+        "recording_group", "length_ms").count()
+    medians = (of_length.withColumn("up_to", F.sum("count").over(by_length))
+               .withColumn("all", F.sum("count").over(Window.partitionBy("recording_group")))
+               .filter(2 * F.col("up_to") >= F.col("all"))
+               .groupBy("recording_group").agg(F.min("length_ms").alias("median_ms")))
+    out = kb.recording_groups.join(per_group, "recording_group", "left").join(medians, "recording_group", "left")
     return out.select(
         "recording_group", "name",
         F.coalesce("recordings", F.lit(0)).cast("bigint").alias("recordings"),

@@ -3,9 +3,10 @@ groups, catalogue ingest with quarantine, and the latest-state upsert of
 relationship edits.
 
 Every writer is safe to stop and run again: tables are written with
-``mode("overwrite")`` into their own folders and a finished table is marked,
-so a re-run skips finished tables and rewrites unfinished ones; all ids are
-deterministic, so a re-run writes the same rows.
+``mode("overwrite")`` into their own folders and a finished table is marked with
+the files it was made from, so a re-run on the same input skips finished tables
+and any other run replaces them; all ids are deterministic, so a re-run writes
+the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from harmonia.operators.links import LINK_TABLES, link_table_from_fused
 from harmonia.plans.analytics import known_entities
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.sources.catalogue import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, Catalogue, table_path
-from harmonia.storage import VersionedFolder, path_exists, scratch_dir, touch
+from harmonia.storage import VersionedFolder, input_stamp, path_exists, scratch_dir, touch
 
 GROUP_TABLES = ("recording_group", "recording_group_recording", "recording_group_artist")
 ROLLUP_TABLES = ("release_group_recording", "release_group_recording_group", "release_group_artist")
@@ -26,11 +27,11 @@ KNOWLEDGE_TABLES = GROUP_TABLES + ROLLUP_TABLES + tuple(f"link_{t.name}" for t i
 DONE_MARKER = "_DONE"
 
 
-def _write_once(spark: SparkSession, df_factory, path: str) -> DataFrame:
-    """Write a table unless an earlier run finished it; return it as read back."""
-    if not path_exists(spark, f"{path}/{DONE_MARKER}"):
-        df_factory().write.mode("overwrite").parquet(path)
-        touch(spark, f"{path}/{DONE_MARKER}")
+def _write_once(spark: SparkSession, df_factory, path: str, stamp: str, *partition_by: str) -> DataFrame:
+    """Write a table unless an earlier run finished it from the same input; return it as read back."""
+    if not path_exists(spark, f"{path}/{DONE_MARKER}-{stamp}"):
+        df_factory().write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+        touch(spark, f"{path}/{DONE_MARKER}-{stamp}")
     return spark.read.parquet(path)
 
 
@@ -44,28 +45,26 @@ def write_knowledge_tables(kb: KnowledgeBase, output_dir: str) -> dict[str, Data
     spark = kb.spark
     out = output_dir.rstrip("/")
     written: dict[str, DataFrame] = {}
+    stamp = input_stamp([getattr(kb.cat, name) for name in CATALOGUE_TABLES])
     written["recording_group_recording"] = _write_once(
-        spark, lambda: kb.membership, f"{out}/recording_group_recording")
-    written["recording_group"] = _write_once(spark, lambda: kb.recording_groups, f"{out}/recording_group")
+        spark, lambda: kb.membership, f"{out}/recording_group_recording", stamp)
+    written["recording_group"] = _write_once(spark, lambda: kb.recording_groups, f"{out}/recording_group", stamp)
     kb.use_written_groups(written["recording_group_recording"], written["recording_group"])
     written["recording_group_artist"] = _write_once(
-        spark, lambda: kb.recording_group_artist, f"{out}/recording_group_artist")
+        spark, lambda: kb.recording_group_artist, f"{out}/recording_group_artist", stamp)
     written["release_group_recording"] = _write_once(
-        spark, lambda: kb.release_group_recording, f"{out}/release_group_recording")
+        spark, lambda: kb.release_group_recording, f"{out}/release_group_recording", stamp)
     written["release_group_recording_group"] = _write_once(
-        spark, lambda: kb.release_group_recording_group, f"{out}/release_group_recording_group")
+        spark, lambda: kb.release_group_recording_group, f"{out}/release_group_recording_group", stamp)
     written["release_group_artist"] = _write_once(
-        spark, lambda: kb.release_group_artist, f"{out}/release_group_artist")
+        spark, lambda: kb.release_group_artist, f"{out}/release_group_artist", stamp)
     # All sixteen link tables come from one pass over the relationships, staged
     # partitioned by table; each table then reads only its own partition.
-    staged = f"{out}/_link_rows"
-    if not path_exists(spark, f"{staged}/{DONE_MARKER}"):
-        kb.fused_links.write.mode("overwrite").partitionBy("link_table").parquet(staged)
-        touch(spark, f"{staged}/{DONE_MARKER}")
-    fused = spark.read.parquet(staged)
+    fused = _write_once(spark, lambda: kb.fused_links.repartition("link_table", F.pmod(F.hash("left"), F.lit(32))),
+                        f"{out}/_link_rows", stamp, "link_table")
     for t in LINK_TABLES:
         name = f"link_{t.name}"
-        written[name] = _write_once(spark, lambda t=t: link_table_from_fused(fused, t), f"{out}/{name}")
+        written[name] = _write_once(spark, lambda t=t: link_table_from_fused(fused, t), f"{out}/{name}", stamp)
     return written
 
 
@@ -183,6 +182,7 @@ def ingest_catalogue(spark: SparkSession, tables_dir: str, output_dir: str | Non
     for name in CATALOGUE_TABLES:
         validate_schema(spark, table_path(tables_dir, name), name)
     raw = Catalogue(spark, tables_dir)
+    stamp = input_stamp([getattr(raw, name) for name in CATALOGUE_TABLES])
     clean_cat = Catalogue(spark, None)
     stats = []
     for name in CATALOGUE_TABLES:
@@ -190,7 +190,7 @@ def ingest_catalogue(spark: SparkSession, tables_dir: str, output_dir: str | Non
             continue
         df = getattr(raw, name)
         rows_in = df.count()
-        _write_once(spark, lambda df=df: df.distinct(), f"{output_dir}/clean/{name}")
+        _write_once(spark, lambda df=df: df.distinct(), f"{output_dir}/clean/{name}", stamp)
         clean = spark.read.parquet(f"{output_dir}/clean/{name}")
         clean_cat.overrides[name] = clean
         stats.append((name, rows_in, clean.count(), 0))
@@ -198,11 +198,11 @@ def ingest_catalogue(spark: SparkSession, tables_dir: str, output_dir: str | Non
     rows_in = rel.count()
     checked = quarantine_relationships(rel.distinct(), clean_cat.relation_type, known_entities(
         KnowledgeBase(spark, None, clean_cat)))
-    _write_once(spark, lambda: checked, f"{output_dir}/checked/relationship")
+    _write_once(spark, lambda: checked, f"{output_dir}/checked/relationship", stamp)
     checked = spark.read.parquet(f"{output_dir}/checked/relationship")
     _write_once(spark, lambda: checked.filter(F.col("reason").isNull()).drop("reason"),
-                f"{output_dir}/clean/relationship")
-    _write_once(spark, lambda: checked.filter(F.col("reason").isNotNull()), f"{output_dir}/quarantine/relationship")
+                f"{output_dir}/clean/relationship", stamp)
+    _write_once(spark, lambda: checked.filter(F.col("reason").isNotNull()), f"{output_dir}/quarantine/relationship", stamp)
     n_out = spark.read.parquet(f"{output_dir}/clean/relationship").count()
     n_q = spark.read.parquet(f"{output_dir}/quarantine/relationship").count()
     stats.append(("relationship", rows_in, n_out, n_q))
@@ -276,10 +276,11 @@ def load_catalogue_dump(spark: SparkSession, dump_dir: str, output_dir: str,
     from harmonia.sources.dump import read_dump
 
     out = output_dir.rstrip("/")
+    stamp = input_stamp([spark.read.text(f"{dump_dir.rstrip('/')}/{name}") for name in CATALOGUE_TABLES])
     stats = []
     for name in CATALOGUE_TABLES:
         _write_once(spark, lambda name=name: read_dump(spark, f"{dump_dir.rstrip('/')}/{name}",
-                                                       CATALOGUE_SCHEMAS[name]), f"{out}/{name}")
+                                                       CATALOGUE_SCHEMAS[name]), f"{out}/{name}", stamp)
         loaded = spark.read.parquet(f"{out}/{name}")
         matches = None
         if reference_dir is not None:

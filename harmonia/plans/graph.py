@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from harmonia.operators import mapping, ntriples, surface
 from harmonia.plans.knowledge import KnowledgeBase
-from harmonia.storage import scratch_dir
+from harmonia.storage import saved, scratch_dir
 
 EB = mapping.DEFAULT_ENTITY_BASE
 OB = mapping.DEFAULT_ONTOLOGY_BASE
@@ -155,23 +155,33 @@ def limited_ntriples_dump(spark: SparkSession, tables_dir: str, per_predicate: i
 # Surface forms
 
 
-def artist_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
-    """Aliases and name of every artist."""
+def _with_lines(forms: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write one tab-separated line per entity to ``output_dir`` (default: a scratch folder); return the rows."""
+    forms = saved(forms, "surface-rows")
+    surface.surface_lines(forms).write.mode("overwrite").text(output_dir or scratch_dir(forms.sparkSession, "surface-lines"))
+    return forms
+
+
+def artist_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB,
+                         output_dir: str | None = None) -> DataFrame:
+    """Aliases and name of every artist; also written as tab-separated lines."""
     kb = KnowledgeBase(spark, tables_dir)
-    return surface.artist_surface_forms(kb.cat.artist, kb.cat.alias, entity_base)
+    return _with_lines(surface.artist_surface_forms(kb.cat.artist, kb.cat.alias, entity_base), output_dir)
 
 
-def recording_group_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
-    """Alias and recording names of every recording group."""
+def recording_group_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB,
+                                  output_dir: str | None = None) -> DataFrame:
+    """Alias and recording names of every recording group; also written as tab-separated lines."""
     kb = KnowledgeBase(spark, tables_dir)
-    return surface.recording_group_surface_forms(kb.recording_groups, kb.membership, kb.cat.recording,
-                                                 kb.cat.alias, entity_base)
+    return _with_lines(surface.recording_group_surface_forms(kb.recording_groups, kb.membership, kb.cat.recording,
+                                                 kb.cat.alias, entity_base), output_dir)
 
 
-def release_group_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
-    """Aliases and name of every release group, release aliases matched by release group id."""
+def release_group_surface_forms(spark: SparkSession, tables_dir: str, entity_base: str = EB,
+                                output_dir: str | None = None) -> DataFrame:
+    """Aliases and name of every release group, release aliases matched by release group id; also written as tab-separated lines."""
     kb = KnowledgeBase(spark, tables_dir)
-    return surface.release_group_surface_forms(kb.cat.release_group, kb.cat.alias, None, entity_base)
+    return _with_lines(surface.release_group_surface_forms(kb.cat.release_group, kb.cat.alias, None, entity_base), output_dir)
 
 
 def release_group_surface_forms_by_release(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
@@ -193,9 +203,10 @@ def entity_surface_forms(kb: KnowledgeBase, entity_base: str = EB) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("kind", "uri", "surfaces")
 
 
-def surface_form_lines(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
-    """Tab-separated surface-form lines of all entities."""
-    return surface.surface_lines(entity_surface_forms(KnowledgeBase(spark, tables_dir), entity_base))
+def surface_form_lines(spark: SparkSession, tables_dir: str, entity_base: str = EB,
+                       output_dir: str | None = None) -> DataFrame:
+    """Tab-separated surface-form lines of all entities, written as text files to ``output_dir``."""
+    return surface.surface_lines(_with_lines(entity_surface_forms(KnowledgeBase(spark, tables_dir), entity_base), output_dir))
 
 
 def surface_form_index(spark: SparkSession, tables_dir: str, entity_base: str = EB) -> DataFrame:
@@ -208,9 +219,11 @@ def surface_form_ambiguity(spark: SparkSession, tables_dir: str, entity_base: st
     return surface.surface_ambiguity(surface_form_index(spark, tables_dir, entity_base))
 
 
-def label_forms_from_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Area and place labels read back from an N-Triples dump folder."""
-    return ntriples.label_forms(spark.read.text(dump_dir))
+def label_forms_from_dump(spark: SparkSession, dump_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Area and place labels read back from an N-Triples dump folder, written as two outputs, one per kind."""
+    forms = saved(ntriples.label_forms(spark.read.text(dump_dir)), "label-rows")
+    ntriples.write_label_forms(forms, output_dir or scratch_dir(spark, "labels"))
+    return forms
 
 
 def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -227,8 +240,7 @@ def extract_surface_forms(spark: SparkSession, tables_dir: str, output_dir: str
     ntriples.write_ntriples(ntriples.to_ntriples(graph.all()), f"{out}/ntriples")
     labels = ntriples.label_forms(spark.read.text(f"{out}/ntriples"))
     ntriples.write_label_forms(labels, f"{out}/labels")
-    forms = entity_surface_forms(kb, entity_base)
-    surface.surface_lines(forms).write.mode("overwrite").text(f"{out}/surface_forms")
+    forms = _with_lines(entity_surface_forms(kb, entity_base), f"{out}/surface_forms")
     label_rows = spark.read.text(f"{out}/labels").select(
         "kind",
         F.substring_index("value", "\t", 1).alias("uri"),

@@ -21,10 +21,6 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DUMP_ESCAPES = {"t": "\t", "n": "\n", "r": "\r"}
 
 
-def _session_tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def _escape_text(c: Column) -> Column:
     out = F.regexp_replace(c, r"\\", r"\\\\")
     out = F.regexp_replace(out, "\t", r"\\t")
@@ -32,14 +28,15 @@ def _escape_text(c: Column) -> Column:
     return F.regexp_replace(out, "\r", r"\\r")
 
 
-def _render(c: Column, dtype: T.DataType, tz: str) -> Column:
+def _render(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         text = _escape_text(c)
     elif isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("t")).otherwise(F.lit("f"))
     elif isinstance(dtype, T.TimestampType):
-        utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
-        text = F.date_format(utc_wall, TIMESTAMP_FORMAT)
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        text = F.date_format(epoch + F.make_dt_interval(secs=seconds), TIMESTAMP_FORMAT)
     else:
         text = c.cast("string")
     return F.when(c.isNull(), F.lit(NULL_MARKER)).otherwise(text)
@@ -47,8 +44,7 @@ def _render(c: Column, dtype: T.DataType, tz: str) -> Column:
 
 def to_dump_lines(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Render rows as dump lines (column ``value``)."""
-    tz = _session_tz(df.sparkSession)
-    return df.select(F.concat_ws("\t", *[_render(F.col(f.name), f.dataType, tz) for f in schema.fields])
+    return df.select(F.concat_ws("\t", *[_render(F.col(f.name), f.dataType) for f in schema.fields])
                      .alias("value"))
 
 
@@ -56,15 +52,14 @@ def write_dump(df: DataFrame, schema: T.StructType, path: str) -> None:
     to_dump_lines(df, schema).write.mode("overwrite").text(path)
 
 
-def _parse(field: Column, dtype: T.DataType, tz: str) -> Column:
+def _parse(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         value = unescape_backslashes(field, DUMP_ESCAPES)
     elif isinstance(dtype, T.BooleanType):
         value = F.when(field == "t", F.lit(True)).when(field == "f", F.lit(False)).otherwise(
             F.raise_error(F.concat(F.lit("bad boolean: "), field)).cast("boolean"))
     elif isinstance(dtype, T.TimestampType):
-        wall = F.to_timestamp_ntz(field, F.lit(TIMESTAMP_FORMAT))
-        value = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall).cast("timestamp")
+        value = F.to_timestamp(F.concat(field, F.lit("+00:00")), f"{TIMESTAMP_FORMAT}xxx")
     else:
         value = field.cast(dtype)
     return F.when(field == NULL_MARKER, F.lit(None).cast(dtype)).otherwise(value)
@@ -73,14 +68,13 @@ def _parse(field: Column, dtype: T.DataType, tz: str) -> Column:
 def parse_dump_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse dump lines into rows of ``schema``; a line with the wrong number
     of fields fails the job."""
-    tz = _session_tz(lines.sparkSession)
     n = len(schema.fields)
     parts = F.split(F.col("value"), "\t", -1)
     checked = lines.select(
         F.when(F.size(parts) == n, parts).otherwise(
             F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col("value"))).cast("array<string>")
         ).alias("f"))
-    return checked.select(*[_parse(F.col("f")[i], f.dataType, tz).alias(f.name) for i, f in enumerate(schema.fields)])
+    return checked.select(*[_parse(F.col("f")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,6 +8,7 @@ output of a job goes to a fresh sub-folder of the same place.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,16 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def input_stamp(frames: list[DataFrame]) -> str:
+    """Digest of the files that frames read, with their sizes and times; new each time if they read none."""
+    found = []
+    for name in sorted({f for frame in frames for f in frame.inputFiles()}):
+        fs, path = _fs_path(frames[0].sparkSession, name)
+        status = fs.getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.md5("\n".join(found).encode()).hexdigest() if found else uuid.uuid4().hex
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs_path(spark, path)

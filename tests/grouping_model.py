@@ -1,58 +1,27 @@
-"""Plain-Python model of recording grouping, one credit group at a time.
-
-It follows the definition literally (a loop over groups in priority order
-that mutates per-recording lists) and serves as the oracle for the parallel
-Spark version on small inputs.
-"""
+"""Expected recording groups of small inputs, worked out on a plain table of (recording, entry) pairs."""
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 
 
-def _key(artist, title):
-    return str(artist) if title is None else f"{artist}\u001f{title}"
-
-
-def _uuid(hex32):
-    return f"{hex32[:8]}-{hex32[8:12]}-{hex32[12:16]}-{hex32[16:20]}-{hex32[20:]}"
-
+def expected_groups(seeds, credits):
+    """Membership rows and group names for work seeds and (recording, artist, title) credits.
 
-def sequential_grouping(seeds, credits):
-    """seeds: list of (recording_id, work_gid, work_id, work_name);
-    credits: list of (recording_id, artist, folded_title).
-
-    Returns (membership rows (recording_id, group, work_id), groups {id: name}).
+    Credit groups take their turn in the order of their keys' hashes. If their
+    recordings hold one entry between them, all get that; if none, a new one.
     """
-    lists: dict = {}
-    work_ids: dict = {}
-    names: dict = {}
-    for rec, gid, wid, wname in seeds:
-        lists.setdefault(rec, []).append(gid)
-        work_ids[gid] = wid
-        names[gid] = wname
-    groups: dict = {}
-    for rec, artist, title in credits:
-        groups.setdefault((artist, title), set()).add(rec)
-
-    def prio(item):
-        k = _key(*item[0])
-        return (hashlib.md5(k.encode("utf-8")).hexdigest(), k.encode("utf-8"))
-
-    for (artist, title), members in sorted(groups.items(), key=prio):
-        k = _key(artist, title)
-        union = set()
-        for r in members:
-            union.update(lists.get(r, []))
-        if len(union) == 1:
-            entry = union.pop()
-        elif not union:
-            entry = _uuid(hashlib.md5(k.encode("utf-8")).hexdigest())
-        else:
-            continue
-        for r in members:
-            lists[r] = [entry]
-        work_ids[entry] = None
-        names[entry] = title
-    rows = [(r, e, work_ids.get(e)) for r, es in lists.items() for e in es]
-    return rows, names
+    recordings = defaultdict(set)
+    for recording, *key in credits:
+        text = "\u001f".join(str(part) for part in key if part is not None)
+        recordings[hashlib.md5(text.encode()).hexdigest(), text, key[1]].add(recording)
+    pairs, renamed = [(recording, work) for recording, work, _, _ in seeds], {}
+    for (digest, _, title), own in sorted(recordings.items(), key=lambda group: group[0][:2]):
+        held = {entry for recording, entry in pairs if recording in own}
+        if len(held) < 2:
+            new = "-".join(digest[a:b] for a, b in ((0, 8), (8, 12), (12, 16), (16, 20), (20, 32)))
+            renamed[entry := held.pop() if held else new] = title
+            pairs = [pair for pair in pairs if pair[0] not in own] + [(recording, entry) for recording in own]
+    works = {work: number for _, work, number, _ in seeds if work not in renamed}
+    return [(recording, entry, works.get(entry)) for recording, entry in pairs], {w: name for _, w, _, name in seeds} | renamed

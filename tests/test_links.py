@@ -5,7 +5,9 @@ import collections
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from harmonia.functions.text import forward_property, inverse_property
 from harmonia.operators.links import LINK_TABLES
 from harmonia.operators.mapping import DEFAULT_ENTITY_BASE as E
 from harmonia.operators.mapping import DEFAULT_ONTOLOGY_BASE as O
@@ -16,13 +18,12 @@ PATHS = {"Artist": "artist/", "ReleaseGroup": "release-group/", "RecordingGroup"
          "Area": "area/", "Label": "label/"}
 
 
-def forward_name(label):
-    return label.replace(" ", "_").replace("/", "_")
-
-
-def inverse_name(phrase):
-    import re
-    return re.sub(r"\{.*?\}", "", phrase).replace(" ", "_").replace("/", "_").replace("&", "_")
+@pytest.fixture(scope="module")
+def properties(spark):
+    """Property names of all labels and reverse phrases; what they must look like is in test_property_names."""
+    types = spark.read.parquet(f"{data_dir('sf0.01')}/relation_type.parquet")
+    rows = types.select("name", forward_property(F.col("name")), "reverse_phrase", inverse_property(F.col("reverse_phrase"))).collect()
+    return {r[0]: r[1] for r in rows}, {r[2]: r[3] for r in rows}
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_fused_rows_equal_per_table_build(kb, per_table):
     assert fused == expected
 
 
-def test_link_triples_equal_python_mapping(spark, kb, per_table):
+def test_link_triples_equal_python_mapping(spark, kb, per_table, properties):
     c = kb.cat
     keys = {
         "Artist": {str(r.id): E + "artist/" + r.gid for r in c.artist.collect()},
@@ -62,9 +63,9 @@ def test_link_triples_equal_python_mapping(spark, kb, per_table):
         for left, right, _, label, reverse in per_table[t.name]:
             if left in keys[t.left_class] and right in keys[t.right_class]:
                 s, o = keys[t.left_class][left], keys[t.right_class][right]
-                fwd.add((s, O + forward_name(label), o, "iri", None, None))
+                fwd.add((s, O + properties[0][label], o, "iri", None, None))
                 if reverse is not None:
-                    inv.add((o, O + inverse_name(reverse), s, "iri", None, None))
+                    inv.add((o, O + properties[1][reverse], s, "iri", None, None))
     d = data_dir("sf0.01")
     got_fwd = [tuple(r) for r in graph.link_triples(spark, d).collect()]
     got_inv = [tuple(r) for r in graph.inverse_link_triples(spark, d).collect()]
@@ -72,23 +73,20 @@ def test_link_triples_equal_python_mapping(spark, kb, per_table):
     assert len(got_inv) == len(set(got_inv)) and set(got_inv) == inv
 
 
-def test_bridge_spec_has_forward_and_inverse_rows(spark, per_table):
+def test_bridge_spec_has_forward_and_inverse_rows(spark, per_table, properties):
     spec = graph.bridge_spec(spark, data_dir("sf0.01")).collect()
     keys = collections.Counter((r.link_table, r.link_type, r.inverse) for r in spec)
     assert all(n == 1 for n in keys.values())
     expected = set()
     for t in LINK_TABLES:
         for _, _, lt, label, reverse in per_table[t.name]:
-            expected.add((t.name, lt, forward_name(label), False, t.left_class, t.right_class))
+            expected.add((t.name, lt, properties[0][label], False, t.left_class, t.right_class))
             if reverse is not None:
-                expected.add((t.name, lt, inverse_name(reverse), True, t.right_class, t.left_class))
+                expected.add((t.name, lt, properties[1][reverse], True, t.right_class, t.left_class))
     assert {tuple(r) for r in spec} == expected
 
 
 def test_property_names(spark):
-    from pyspark.sql import functions as F
-
-    from harmonia.functions.text import forward_property, inverse_property
     df = spark.createDataFrame([("design/artwork", "{additional} guest & co/x"), ("a b", "{a} {b}")], "l string, r string")
     got = df.select(forward_property(F.col("l")), inverse_property(F.col("r"))).collect()
     assert [tuple(r) for r in got] == [("design_artwork", "_guest___co_x"), ("a_b", "_")]
@@ -108,3 +106,11 @@ def test_fused_rows_read_relationships_once_per_end_combination(kb):
     plan = kb.fused_links._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.split("\n") if "Relation [" in line and "entity0" in line]
     assert len(scans) == 3
+
+
+def test_work_links_meet_each_group_once(spark):
+    from harmonia.operators.links import EndMap, EndMaps
+
+    groups = spark.createDataFrame([(n, "g", 7) for n in range(50)], "recording_id long, recording_group string, work_id long")
+    works = EndMaps(groups, None, None).frame(EndMap("work"))
+    assert [tuple(r) for r in works.collect()] == [(7, "g")]

@@ -15,7 +15,7 @@ TRIPLE_SCHEMA = "subject string, predicate string, object string, object_kind st
 TRICKY = [
     'plain', 'with "quotes"', 'back\\slash', 'ends with backslash \\', '\\n is not a newline',
     'line\nbreak', 'cr\rhere', 'tab\there', '"^^<http://x>', 'a "quoted"^^<y> inside', '', '\\\\"',
-    'Ωμέγα ΛΥΡΑΣ', 'é decomposed', '  spaced  ',
+    'Ωμέγα ΛΥΡΑΣ', 'next\x85line', 'line\u2028separator', 'paragraph\u2029separator', 'é decomposed', '  spaced  ',
 ]
 
 
@@ -50,25 +50,26 @@ def test_dump_reads_back_as_the_graph(spark, dump):
     assert got == expected
 
 
-def python_label_forms(lines):
-    out = []
-    for line in lines:
-        data = line.strip().split(" ")
-        if len(data) < 3 or data[1] != "<http://www.w3.org/2000/01/rdf-schema#label>":
-            continue
-        obj = " ".join(data[2:])
-        text = obj.split('"^^')[0][1:]
-        for kind in ("area", "place"):
-            if f"/{kind}/" in data[0]:
-                out.append((kind, data[0][1:-1], text))
-    return collections.Counter(out)
-
-
-def test_label_forms_follow_the_split_rules(spark, dump):
-    lines = [r.value for r in spark.read.text(dump).collect()]
-    got = collections.Counter(tuple(r) for r in graph.label_forms_from_dump(spark, dump).collect())
-    assert got == python_label_forms(lines)
-    assert {k for k, _, _ in got} == {"area", "place"}
+def test_label_forms_of_written_lines(spark, tmp_path):
+    label = "<http://www.w3.org/2000/01/rdf-schema#label>"
+    lines = [f'<http://e/area/1> {label} "Old Town"^^<http://t> .', f'<http://e/place/7> {label} "A  B \\"C\\""^^<http://t> .',
+             f'<http://e/artist/2> {label} "Nobody"^^<http://t> .', "", "one two", '<http://e/area/3> <http://p> "x"^^<http://t> .']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{tmp_path}/dump")
+    got = graph.label_forms_from_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/labels").collect()
+    assert {tuple(r) for r in got} == {("area", "http://e/area/1", "Old Town"), ("place", "http://e/place/7", 'A  B \\"C\\"')}
+    assert [r.value for r in spark.read.text(f"{tmp_path}/labels/kind=area").collect()] == ["http://e/area/1\tOld Town"]
+    assert [r.value for r in spark.read.text(f"{tmp_path}/labels/kind=place").collect()] == ['http://e/place/7\tA  B \\"C\\"']
+
+
+def test_lines_that_are_no_triples_fail(spark):
+    with pytest.raises(Exception, match="not a triple"):
+        ntriples.parse_ntriples(spark.createDataFrame([("<a> <b>",)], "value string")).collect()
+
+
+def test_surface_lines_are_written(spark, tmp_path):
+    rows = graph.artist_surface_forms(spark, data_dir("sf0.001"), output_dir=f"{tmp_path}/lines").collect()
+    written = "\n".join(r.value for r in spark.read.text(f"{tmp_path}/lines").collect())
+    assert sorted(written.split("\n")) == sorted("\n".join("\t".join([r.uri, *r.surfaces]) for r in rows).split("\n"))
 
 
 def test_limited_dump_keeps_min_n_k_per_predicate(spark):
