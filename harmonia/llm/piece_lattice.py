@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm.texts import range_cuts, slices
 from harmonia.sources.catalogue import table_path
+from harmonia.storage import saved
 
 SPACE = "▁"
 WORDS = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+"
@@ -151,11 +152,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                 texts = [squeeze.compress((t or "").encode()) for t in some.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(found), some.column(0), pa.array(texts, pa.binary())], ["part", "id", "text"])
 
-    # both uses read the parts, so that they share one shuffle of the words
-    words = rows.mapInArrow(used_words, "part int, word string").groupBy("word").agg(F.collect_set("part").alias("parts"))
-    encoded = encode_words(words.filter(F.size("parts") > 0).select("word"), vocabulary)
-    known = words.join(encoded, "word").select(F.explode("parts").alias("part"), F.lit(None).cast("long").alias("id"),
-                                               F.encode("word", "utf-8").alias("text"), "ids")
+    # a lattice is many times its words, so these are dealt into more partitions than the texts
+    used = saved(rows.mapInArrow(used_words, "part int, word string"), "words")
+    encoded = encode_words(used.select("word").repartition(4 * parts, "word").distinct(), vocabulary)
+    known = used.join(encoded, "word").select("part", F.lit(None).cast("long").alias("id"),
+                                              F.encode("word", "utf-8").alias("text"), "ids")
     texts = rows.mapInArrow(packed, "part int, id long, text binary").withColumn("ids", F.lit(None).cast("array<int>"))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
