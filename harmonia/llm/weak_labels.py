@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm.texts import SPACE, flat_bytes, mixed, slices, word_hashes
+from harmonia.llm.texts import ODD, SPACE, flat_bytes, mixed, slices, word_hashes
 from harmonia.sources.catalogue import table_path
 
 #: Name, and the values at which a measure speaks for and against a text (between them it abstains).
@@ -59,8 +59,8 @@ def measures(texts: pa.Array) -> np.ndarray:
     n = np.diff(first).astype(float)
     changes = np.concatenate([[True], words[1:] != words[:-1]])[:len(words)]
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    pairs = np.unique(np.stack([owner.astype(np.uint64), words]), axis=1)[0] if len(words) else np.zeros(0, np.uint64)
-    distinct = np.bincount(pairs.astype(np.int64), minlength=len(texts)).astype(float)
+    kinds = np.unique(mixed(words + owner.astype(np.uint64) * ODD), return_index=True)[1]
+    distinct = np.bincount(owner[kinds], minlength=len(texts)).astype(float)
     lone = np.isin(data[heads], list(b"|-")) & (length == 1) if len(heads) else np.zeros(0)
     parts = [letters / np.maximum(visible, 1), _by_text(changes, first) / np.maximum(n, 1),
              _by_text(_LOWER[data], ends) / np.maximum(letters, 1), 1 - _by_text(within > 0, first) / np.maximum(n, 1),
