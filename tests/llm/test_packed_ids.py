@@ -32,7 +32,7 @@ def test_documents_read_back_equal_the_library(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(9, "Hello,\tWORLD don't  stop ΣΑΣ\n\n ok", "en", "s"), (3, None, None, None), (4, "", "en", "s"),
             (7, "naïve café ́x \x1c\x1d y z q <|endoftext|> 42", "fr", "s"),
-            (1 << 40, "word " * 30_000, "en", "s"), (5, "x" * 3000, "en", "s"), (6, "It's ITS its, It's. don't!! a|b c| <|ENDOFTEXT|> <|endoftext|>. É, ÉÉ| word\". x'", "en", "s"), (-2, "日本語 テキスト", "ja", "s")]
+            (1 << 40, "word " * 30_000, "en", "s"), (5, "x" * 3000, "en", "s"), (6, "It's ITS its, It's. don't!! a|b c| <|ENDOFTEXT|> <|endoftext|>. É, ÉÉ| word\". x'", "en", "s"), (-2, "日本語 テキスト straße œuvre, λόγος ŉ ǆ ﬁ день ʰ ª", "ja", "s")]
     tables = as_tables(documents(spark, rows, "ids").repartition(3), tmp_path / "t")
     got = document_tokens(spark, tables, path, end_id=1, output_dir=str(tmp_path / "out"))
     tokenizer, start, expected = Tokenizer.from_file(path), 0, []
