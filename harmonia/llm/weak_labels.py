@@ -118,11 +118,11 @@ def shares(texts: pa.Array) -> np.ndarray:
 
 def fit_scorer(rows: np.ndarray, good: np.ndarray, rounds: int = 300) -> np.ndarray:
     """Weights of a logistic model, its intercept last, fitted to probabilities by gradient steps."""
-    x = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+    x, good = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1), good.astype(np.float32)
     weights, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     for _ in range(rounds if len(rows) else 0):
-        error = good - 1 / (1 + np.exp(-(x @ weights)))
-        speed = 0.9 * speed + (x.T @ error / len(x) - 1e-4 * weights).astype(np.float32)
+        error = good - 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        speed = 0.9 * speed + error @ x / np.float32(len(x)) - np.float32(1e-4) * weights
         weights += 2 * speed
     return weights
 
