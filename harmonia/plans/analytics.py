@@ -194,6 +194,22 @@ def area_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("depth").cast("int"))
 
 
+def artists_by_area_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists of each area alone, and together with all areas below it.
+
+    Artists are counted per area before the hierarchy is joined, so a popular
+    area brings one row for each area above it, not one for each artist.
+    """
+    cat = KnowledgeBase(spark, tables_dir).cat
+    direct = cat.artist.filter(F.col("area").isNotNull()).groupBy(F.col("area").alias("area_id")).agg(
+        F.count("*").alias("direct_artists"))
+    below = (area_ancestors(spark, tables_dir).filter(F.col("area_id") != F.col("ancestor"))  # areas on a cycle reach themselves
+             .join(direct, "area_id").groupBy(F.col("ancestor").alias("area_id")).agg(F.sum("direct_artists").alias("below")))
+    own = F.coalesce("direct_artists", F.lit(0))
+    return (cat.area.select(F.col("id").alias("area_id"), "name").join(direct, "area_id", "left").join(below, "area_id", "left")
+            .select("area_id", "name", own.alias("direct_artists"), (own + F.coalesce("below", F.lit(0))).alias("artists")))
+
+
 def artist_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of artists joined by artist-to-artist links."""
     kb = KnowledgeBase(spark, tables_dir)

@@ -11,6 +11,7 @@ the same rows.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,12 +106,12 @@ def publish_recording_groups(spark: SparkSession, catalogue: Catalogue, target_d
     return version
 
 
-def read_recording_groups(spark: SparkSession, target_dir: str, table: str = "recording_group_recording") -> DataFrame:
-    """Read one group table of the newest committed version."""
+def read_recording_groups(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
+    """The three group tables by name, all from the newest committed version."""
     latest = VersionedFolder(spark, target_dir).latest()
     if latest is None:
         raise FileNotFoundError(f"no committed recording groups under {target_dir}")
-    return spark.read.parquet(f"{latest}/{table}")
+    return {name: spark.read.parquet(f"{latest}/{name}") for name in GROUP_TABLES}
 
 
 def refresh_recording_groups(spark: SparkSession, old: Catalogue, new_rows: dict[str, DataFrame],
@@ -127,7 +128,7 @@ def refresh_recording_groups(spark: SparkSession, old: Catalogue, new_rows: dict
         publish_recording_groups(spark, old, target_dir)
     merged = old.with_tables(**{name: getattr(old, name).unionByName(rows) for name, rows in new_rows.items()})
     publish_recording_groups(spark, merged, target_dir)
-    return read_recording_groups(spark, target_dir)
+    return read_recording_groups(spark, target_dir)["recording_group_recording"]
 
 
 # ---------------------------------------------------------------------------
@@ -141,8 +142,15 @@ def _same_columns(actual, declared) -> bool:
 
 
 def validate_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail unless the file's column names and types equal the declared schema."""
-    actual = spark.read.parquet(path).schema  # reads the footer only
+    """Fail unless the column names and types of a table's files equal the declared schema.
+
+    The footers of all files are read by a distributed job, which fails where
+    two files give a column different types.
+    """
+    try:
+        actual = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        raise ValueError(f"files of {name} differ in schema, or one can't be read") from error
     if not _same_columns(actual, CATALOGUE_SCHEMAS[name]):
         raise ValueError(f"schema of {name} differs from its declaration: {actual.simpleString()}")
 

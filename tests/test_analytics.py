@@ -254,3 +254,21 @@ def test_surface_collisions_by_kind_equal_python(spark):
            for r in graph.surface_form_collisions_by_kind(spark, d).collect()}
     assert got == expected
     assert expected
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.01", "odd"])
+def test_artists_by_area_equal_a_walk_down_the_hierarchy(spark, tables_set):
+    d = data_dir(tables_set)
+    kb, below, expected = KnowledgeBase(spark, d), collections.defaultdict(set), collections.Counter()
+    for r in kb.link_table("area_area").collect():
+        below[r.area_id2].add(r.area_id)
+    artists = collections.Counter(r.area for r in kb.cat.artist.select("area").collect() if r.area is not None)
+    for r in kb.cat.area.collect():
+        reached, todo = {r.id}, [r.id]
+        while todo:
+            new = below[todo.pop()] - reached
+            reached |= new
+            todo += new
+        expected[(r.id, r.name, artists[r.id], sum(artists[a] for a in reached))] += 1
+    got = analytics.artists_by_area_rollup(spark, d).collect()
+    assert collections.Counter(map(tuple, got)) == expected

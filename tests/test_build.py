@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from harmonia.plans import build, tables
+from harmonia.sources.catalogue import Catalogue
 from harmonia.sources.dump import parse_dump_lines, to_dump_lines
 from harmonia.streaming.edits import edit_day
 
@@ -35,3 +37,23 @@ def test_times_hold_where_clocks_change(spark):
         assert {r[0] for r in frame.select(edit_day(F.col("at"))).collect()} == {dt.date(2025, 11, 2)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_one_file_with_another_schema_fails(spark, tmp_path):
+    area, folder = Catalogue(spark, data_dir("sf0.001")).area, str(tmp_path / "area.parquet")
+    area.coalesce(1).write.parquet(folder)
+    build.validate_schema(spark, folder, "area")
+    area.withColumn("id", F.col("id").cast("string")).coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="differ in schema"):
+        build.validate_schema(spark, folder, "area")
+
+
+def test_group_tables_read_together_stay_of_one_version(spark, tmp_path):
+    cat, target = Catalogue(spark, data_dir("sf0.001")), str(tmp_path / "groups")
+    first = build.publish_recording_groups(spark, cat, target)
+    held = build.read_recording_groups(spark, target)
+    second = build.publish_recording_groups(spark, cat.with_tables(recording=cat.recording.filter("id % 2 = 0")), target)
+    for tables_read, version in ((held, first), (build.read_recording_groups(spark, target), second)):
+        assert set(tables_read) == set(build.GROUP_TABLES)
+        assert all(version in file for frame in tables_read.values() for file in frame.inputFiles())
+    assert held["recording_group_recording"].count() > build.read_recording_groups(spark, target)["recording_group_recording"].count()
