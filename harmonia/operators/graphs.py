@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.storage import checkpoint_dir
+from harmonia.storage import checkpoint_dir, saved
+
+ROUNDS_PER_WRITE = 5
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -84,3 +86,34 @@ def _edge_digest(pairs: DataFrame) -> tuple:
     """Number and hash sum of the edges; equal for equal sets."""
     hashed = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
     return tuple(pairs.agg(F.count("*"), hashed).first())
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """(node, rank) of every node, each rank within ``tolerance`` of the exact one, relative to its size.
+
+    Ranks of nodes without outgoing edges are spread evenly over all nodes, as is
+    the share that isn't passed on. Both only scale the result, so the rounds
+    leave them out and the ranks are divided by their sum at the end. Scores only
+    grow from round to round; a few rounds run between two writes, and the rounds
+    end once no score grew by more than the tolerance since the last write: what
+    is still to come is less than that growth.
+    """
+    base = saved(nodes.select("node", F.lit(1.0).alias("score")).distinct(), "rank-nodes")
+    pairs = edges.filter("src != dst").select("src", "dst").distinct()
+    pairs = pairs.join(base.select(F.col("node").alias("src")), "src", "left_semi").join(
+        base.select(F.col("node").alias("dst")), "dst", "left_semi")
+    pairs = saved(pairs, "rank-pairs")
+    shares = saved(pairs.join(pairs.groupBy("src").agg((damping / F.count("*")).alias("share")), "src"), "rank-edges")
+    scores, grown = base, None
+    while grown is None or grown > tolerance:
+        later = scores
+        for _ in range(ROUNDS_PER_WRITE):
+            passed = shares.join(later, F.col("src") == F.col("node")).select(
+                F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+            later = base.unionByName(passed).groupBy("node").agg(F.sum("score").alias("score"))
+        later = saved(later, "rank-scores")
+        before = scores.select("node", F.col("score").alias("before"))
+        grown = later.join(before, "node").agg(F.max(1 - F.col("before") / F.col("score"))).first()[0] or 0.0
+        scores = later
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("node", (F.col("score") / F.lit(total)).alias("rank"))

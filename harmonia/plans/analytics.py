@@ -10,13 +10,18 @@ exact and large ones cheap.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from harmonia.operators import graphs, grouping
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
+from harmonia.storage import saved
 
 SKETCH_LG_ENTRIES = 14
 
@@ -221,6 +226,42 @@ def artist_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.select(F.col("vertex").alias("artist"), "component")
 
 
+def rank_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every entity by the links between entities (PageRank)."""
+    graph = Graph(KnowledgeBase(spark, tables_dir))
+    entities = saved(graph.entities.uri_map().select("uri", "kind").distinct(), "entities")
+    links = graph.all().filter("object_kind = 'iri'").select(F.col("subject").alias("src"), F.col("object").alias("dst"))
+    ranks = graphs.page_rank(entities.select(F.col("uri").alias("node")), links)
+    return entities.join(ranks, F.col("uri") == F.col("node")).select("uri", "kind", "rank")
+
+
+@F.arrow_udf(StringType())
+def _composed(texts: pa.Array) -> pa.Array:
+    """Unicode normal form NFC, for which Spark has no function."""
+    return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+
+def recording_group_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recording groups of one artist whose titles differ only in white space or Unicode normal form.
+
+    Each distinct title is normalised once. Whether an artist has several
+    titles and groups under one key shows in their smallest and largest value, so
+    no group is gathered for it.
+    """
+    kb = KnowledgeBase(spark, tables_dir)
+    credits = kb.credits.filter("folded_title is not null").distinct()
+    keys = credits.select("folded_title").distinct().withColumn(
+        "match_key", _composed(F.regexp_replace("folded_title", r"\p{IsWhite_Space}+", "")))
+    members = kb.membership.select("recording_id", "recording_group").distinct()
+    rows = saved(credits.join(members, "recording_id").groupBy("artist", "folded_title", "recording_group")
+                 .agg(F.count("*").alias("recordings")).join(keys, "folded_title"), "title-groups")
+    apart = rows.groupBy("artist", "match_key").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("folded_title", "recording_group")
+                                                      for f in (F.min, F.max)])
+    apart = apart.filter("min_folded_title != max_folded_title and min_recording_group != max_recording_group")
+    return rows.join(apart, ["artist", "match_key"], "left_semi").select(
+        "artist", "match_key", "folded_title", "recording_group", "recordings")
+
+
 def artist_discography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release groups of each artist, credited or linked by a typed relation."""
     kb = KnowledgeBase(spark, tables_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from harmonia.operators import mapping, ntriples, surface
 from harmonia.plans.knowledge import KnowledgeBase
+from harmonia.sources.catalogue import Catalogue
 from harmonia.storage import saved, scratch_dir
 
 EB = mapping.DEFAULT_ENTITY_BASE
@@ -146,6 +147,27 @@ def export_ntriples_dump(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.text(output_dir)
 
 
+def publish_graph_changes(spark: SparkSession, old: Catalogue, new: Catalogue, output_dir: str | None = None,
+                          entity_base: str = EB, ontology_base: str = OB) -> DataFrame:
+    """Triples that only one of two catalogue states gives, so that users can update a dump.
+
+    Writes the N-Triples lines to ``added`` and ``removed`` under ``output_dir``
+    (default: a scratch folder), replacing earlier ones, and returns the triples
+    with their change.
+    """
+    def state(catalogue: Catalogue, name: str) -> DataFrame:
+        return Graph(KnowledgeBase(spark, "", catalogue), entity_base, ontology_base).all().withColumn("state", F.lit(name))
+
+    both = state(old, "removed").unionByName(state(new, "added"))
+    changes = both.groupBy(*mapping.TRIPLE_COLUMNS).agg(F.min("state").alias("change"), F.max("state").alias("other"))
+    changes = saved(changes.filter("change = other").select("change", *mapping.TRIPLE_COLUMNS), "graph-changes")
+    out = (output_dir or scratch_dir(spark, "published-changes")).rstrip("/")
+    for change in ("added", "removed"):
+        lines = ntriples.to_ntriples(changes.filter(F.col("change") == change).drop("change"))
+        ntriples.write_ntriples(lines, f"{out}/{change}")
+    return changes
+
+
 def limited_ntriples_dump(spark: SparkSession, tables_dir: str, per_predicate: int = 1000) -> DataFrame:
     """Bounded dump for inspection: at most ``per_predicate`` lines per predicate."""
     return ntriples.limited_ntriples(export_ntriples_lines(spark, tables_dir), per_predicate)
