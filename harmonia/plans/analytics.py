@@ -3,9 +3,7 @@
 
 Counts are pre-aggregated before wide joins (per credit, per recording) so
 that a popular credit, artist or work does not multiply rows in a shuffle.
-Approximate distinct counts use HyperLogLog++ with a 1% target error and are
-recomputed exactly where the estimate is small, which keeps small counts
-exact and large ones cheap.
+Approximate distinct counts use theta sketches, which are exact for small counts.
 """
 
 from __future__ import annotations
