@@ -121,8 +121,8 @@ def near_links(prints: DataFrame, column: str = "fingerprint", most: int = MAX_B
     variants = distinct.count() * sum(comb(64, k) for k in range(half + 1))
     prefix = min(24, max(4, (variants // BUCKET_VARIANTS).bit_length()))
     flips = _flips(prefix, half, 64 - prefix)
-    targets = F.explode(F.array(*[F.struct(F.lit(int(f)).alias("flip"), F.lit(int(f).bit_count()).alias("distance"))
-                                  for f in flips.view(np.int64)]))
+    targets = F.explode(F.array(*[F.struct(F.lit(f).alias("flip"), F.lit(d).alias("distance"))
+                                  for f, d in zip(flips.view(np.int64).tolist(), np.bitwise_count(flips).tolist())]))
     sent = distinct.select("fingerprint", targets.alias("to")).select(
         F.shiftrightunsigned(F.col("fingerprint").bitwiseXOR(F.col("to.flip")), 64 - prefix).alias("bucket"),
         "fingerprint", F.col("to.distance").alias("distance"))

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -77,6 +78,19 @@ def test_links_connect_what_all_pairs_connect(spark, most):
             assert (groups[i] == groups[j]) == (joined[signed[i]] == joined[signed[j]])
 
 
+def test_links_find_every_difference_within_the_leading_bits(spark, monkeypatch):
+    from harmonia.llm import simhash_dedup
+
+    rnd = random.Random(8)
+    masks = [sum(1 << b for b in bits) for bits in combinations(range(56, 64), 4)]
+    prints = [p for mask in masks for own in [rnd.getrandbits(64)] for p in (own, own ^ mask)]
+    near = {frozenset(p) for p in combinations(prints, 2) if (p[0] ^ p[1]).bit_count() <= 4}
+    monkeypatch.setattr(simhash_dedup, "BUCKET_VARIANTS", len(prints) * 2081 // 200)  # deals by eight leading bits
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    links = near_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long")).collect()
+    assert {frozenset(x % 2 ** 64 for x in link) for link in links} == near and len(near) == len(masks)
+
+
 def test_long_texts_add_up_in_parts(monkeypatch):
     from harmonia.llm import simhash_dedup
 
