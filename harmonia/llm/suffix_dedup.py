@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.suffix_array import suffix_array
@@ -28,6 +28,7 @@ ANCHOR = 48
 STARTS = LENGTH - ANCHOR + 1  # places in a string where its anchor can begin
 PIECE = 1 << 18
 BUCKET_ROWS = 40_000
+MIDDLE = (LENGTH - ANCHOR) // 2
 BLOCKS = 4
 
 _CODES = mixed(np.arange(1, 257, dtype=np.uint64) * ODD)
@@ -44,14 +45,23 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * _POWERS[:len(data)])])
+
+
+def _string_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, from the running sums of a text."""
+    return mixed((sums[length:] - sums[:-length]) * _INVERSE[:len(sums) - length])
+
+
 def anchors(data: np.ndarray) -> dict[str, np.ndarray]:
     """Anchors of all strings that begin in a piece of at most PIECE + LENGTH bytes.
 
     For each: its hash, its place, the first and last distance before it at
     which strings of this anchor begin, and a hash of all they cover.
     """
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * _POWERS[:len(data)])])
-    own = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * _INVERSE[:len(sums) - ANCHOR])
+    sums = _running_sums(data)
+    own = _string_hashes(sums, ANCHOR)
     least = _smallest(own, STARTS)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.append(first[1:], len(least)) - 1
@@ -160,26 +170,85 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "content", "times", "far", "near", "around"])
 
 
+def _sides(around: DataFrame) -> DataFrame:
+    """Each surroundings as two rows: strings that begin at most MIDDLE bytes before the anchor, and all others.
+
+    The former hold the MIDDLE bytes after the anchor, the latter those before
+    it. Rows with different bytes there, hashed as ``shared``, have no string in common.
+    """
+    def side(near: Column, far: Column, begin: Column) -> Column:
+        text = F.col("around").substr(F.col("far") - far + 1, far - near + LENGTH)
+        shared = F.xxhash64("anchor", F.col("around").substr(begin, F.lit(MIDDLE)))
+        return F.struct(far.cast("short").alias("far"), near.cast("short").alias("near"), text.alias("around"), shared.alias("shared"))
+
+    near, far = F.col("near").cast("int"), F.col("far").cast("int")
+    both = F.array(side(near, F.least(far, F.lit(MIDDLE)), far + ANCHOR + 1),
+                   side(F.greatest(near, F.lit(MIDDLE + 1)), far, far - MIDDLE + 1))
+    return around.select("anchor", "content", "times", F.explode(both).alias("side")).select(
+        "anchor", "content", "times", "side.*").filter("near <= far")
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all strings in each surroundings, the farthest before the anchor first."""
+    for batch in batches:
+        found = [_string_hashes(_running_sums(np.frombuffer(a.as_py(), np.uint8)), LENGTH) for a in batch.column("around")]
+        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        hashes = pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("anchor", "content", "times", "far")),
+                                          pa.ListArray.from_arrays(ends, hashes)], ["anchor", "content", "times", "far", "strings"])
+
+
+def _counted_repeats(around: DataFrame) -> DataFrame:
+    """(anchor, content, first, last) of repeated strings, found by counting the hash of every string.
+
+    This moves more rows than sorting does, but no task has to hold all that share an anchor.
+    """
+    strings = saved(around.mapInArrow(_strings, "anchor long, content long, times long, far short, strings array<long>"), "strings")
+    each = strings.select("*", F.posexplode("strings").alias("place", "string")).select(
+        "anchor", "content", "times", (F.col("far") - F.col("place")).alias("distance"), "string")
+    key = ["anchor", "distance", "string"]
+    # written first, so that the join can split a string that very many surroundings have
+    twice = saved(each.groupBy(key).agg(F.sum("times").alias("total")).filter("total > 1").select(key), "strings")
+    found = each.join(twice, key).groupBy("anchor", "content").agg(F.sort_array(F.collect_set("distance")).alias("d"))
+    first = F.filter("d", lambda x: ~F.array_contains("d", x - 1))
+    last = F.filter("d", lambda x: ~F.array_contains("d", x + 1))
+    return found.select("anchor", "content", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run")).select(
+        "anchor", "content", F.col("run").getField("first").cast("long").alias("first"), F.col("run").getField("last").cast("long").alias("last"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(id, spans) for (id, text): byte ranges [begin, end) that begin with or continue a repeated string.
 
     Documents without repeats are left out. Anchors are counted before their
     surroundings are cut from the texts, one copy of each; a passage shared by
-    thousands of documents is one row with its number of copies.
+    thousands of documents is one row with its number of copies. Where an anchor
+    has more places than a bucket should have rows, its surroundings are dealt out by the
+    bytes beside it too; where even those are that common, strings are counted.
     """
     found = docs.mapInArrow(_anchored, "id long, anchor long, content long, at long, far short, near short")
-    twice = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    twice = found.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > BUCKET_ROWS).alias("common"))
     hits = saved(found.join(twice, "anchor"), "anchors")
-    spot = F.min(F.struct("id", "at", "far", "near"))
-    kinds = hits.groupBy("anchor", "content").agg(F.count("*").alias("times"), spot.alias("spot"))
-    wanted = kinds.groupBy(F.col("spot.id").alias("wanted_id")).agg(F.collect_list(F.struct(
-        "anchor", "content", "times", "spot.at", "spot.far", "spot.near")).alias("spots"))
     bodies = packed_texts(docs)
-    around = bodies.join(wanted, bodies["id"] == wanted["wanted_id"]).select("body", "spots").mapInArrow(
-        _cut, "anchor long, content long, times long, far short, near short, around binary")
+
+    def surroundings(hits: DataFrame) -> DataFrame:
+        spot = F.min(F.struct("id", "at", "far", "near"))
+        kinds = hits.groupBy("anchor", "content").agg(F.count("*").alias("times"), spot.alias("spot"))
+        wanted = kinds.groupBy(F.col("spot.id").alias("wanted_id")).agg(F.collect_list(F.struct(
+            "anchor", "content", "times", "spot.at", "spot.far", "spot.near")).alias("spots"))
+        return bodies.join(wanted, bodies["id"] == wanted["wanted_id"]).select("body", "spots").mapInArrow(
+            _cut, "anchor long, content long, times long, far short, near short, around binary")
+
+    around = surroundings(hits.filter("not common")).withColumn("shared", F.col("anchor"))
+    counted = None
+    if not hits.filter("common").isEmpty():
+        sides = saved(_sides(surroundings(hits.filter("common"))), "sides")
+        crowded = F.broadcast(sides.groupBy("shared").count().filter(F.col("count") > BUCKET_ROWS).select("shared"))
+        around = around.unionByName(sides.join(crowded, "shared", "left_anti"))
+        counted = _counted_repeats(sides.join(crowded, "shared", "left_semi"))
     buckets = 1 + hits.count() // BUCKET_ROWS
-    repeats = around.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket").applyInArrow(
+    repeats = around.withColumn("bucket", F.pmod("shared", F.lit(buckets))).groupBy("bucket").applyInArrow(
         _sort_bucket, "anchor long, content long, first long, last long")
+    repeats = repeats.union(counted) if counted else repeats
     spans = F.struct((F.col("at") - F.col("last")).alias("begin"), (F.col("at") - F.col("first") + LENGTH).alias("end"))
     return hits.join(repeats, ["anchor", "content"]).groupBy("id").agg(F.collect_list(spans).alias("spans"))
 

@@ -51,6 +51,28 @@ def test_equals_counting_all_strings(spark, tmp_path, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in document_repeats(spark, tables).collect()} == expected
 
 
+def test_common_phrases_in_differing_texts_are_spread(spark, tmp_path, monkeypatch):
+    rnd = random.Random(3)
+
+    def text(n):
+        return "".join(rnd.choice("abcdefgh ") for _ in range(n))
+
+    phrases, rows = [text(n) for n in (60, 130, 230)], []
+    for n in range(400):
+        own = [text(170), phrases[n % 2], text(170), phrases[2], text(170)]
+        rows += [(2 * n, "".join(own), "en", "s"), (2 * n + 1, "".join([text(20), own[0][40:], *own[1:3], text(20)]), "en", "s")]
+    sort = suffix_dedup._sort_bucket
+
+    def bounded(bucket):
+        assert bucket.num_rows < 300
+        return sort(bucket)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_bucket", bounded)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_ROWS", 100)
+    found = document_repeats(spark, as_tables(documents(spark, rows), tmp_path / "t"))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == plain(rows)
+
+
 def test_pieces_of_long_texts_hold_the_same_strings(monkeypatch):
     import numpy as np
 
