@@ -12,10 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm.texts import mixed, slices
+from harmonia.llm.texts import mixed, slices, unused_name
 from harmonia.operators.graphs import connected_components
 from harmonia.sources.catalogue import table_path
-from harmonia.storage import checkpoint_dir
+from harmonia.storage import checkpoint_dir, saved
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -158,10 +158,17 @@ def hex_digits(fingerprint: Column) -> Column:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document of the smallest id from each near-duplicate group; same columns."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.filter("id = component_id").select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """One row of each near-duplicate group, that of the smallest id; same columns.
+
+    Rows are numbered and written first, so that one of several rows with the
+    same id can be kept. A null id comes after all others.
+    """
+    row = unused_name(docs, "row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered, row).select(F.col("id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = numbered.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(kept.select(F.col("first").getField(row).alias(row)), row, "left_semi").select(*[numbered[c] for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,12 @@ def test_long_texts_add_up_in_parts(monkeypatch):
 
 def test_empty_table(spark):
     assert keep_one_of_each_group(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_group_is_kept_for_repeated_and_null_ids(spark):
+    a, b, c = (" ".join(f"{k}{n}" for n in range(50)) for k in "abc")
+    rows = [(7, a, "en", "s"), (7, a, "en", "s"), (7, b, "en", "s"), (3, b, "en", "s"), (None, b, "en", "s"),
+            (None, c, "en", "s"), (None, c, "en", "s")]
+    kept = keep_one_of_each_group(documents(spark, rows, "row"))
+    assert kept.columns == documents(spark, rows, "row").columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(a, 7), (b, 3), (c, None)]
