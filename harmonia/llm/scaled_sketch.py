@@ -1,8 +1,9 @@
 """Document fingerprints: all five-word shingle hashes below a fixed threshold.
 
 Because the threshold is the same for every text, the fingerprint of two
-texts together is the union of theirs, and the share of a short text found in a
-very long one can be read from the two fingerprints alone.
+texts together follows from theirs, and the share of a short text found in a
+very long one can be read from the two fingerprints alone. Only a text so short
+that none of its hashes is below the threshold has to be compared itself.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def sketches(texts: pa.Array, size: int = SHINGLE_WORDS, share: float = KEPT_SHA
     for k in range(size if len(hashes) else 0):
         hashes = hashes * ODD + words[k:k + len(hashes)]
     hashes = mixed(hashes)
-    most = np.uint64(int(share * 2 ** 64))
+    most = np.uint64(int(share * 2 ** 64) - 1)
     out = []
     for begin, end in zip(first.tolist(), first[1:].tolist()):
         own = hashes[begin:end - size + 1]
@@ -46,7 +47,7 @@ def sketches(texts: pa.Array, size: int = SHINGLE_WORDS, share: float = KEPT_SHA
             for word in words[begin:end]:
                 own = own * ODD + word
             own = mixed(own + np.uint64(end - begin)) if len(own) else own
-        kept = own[own < most]
+        kept = own[own <= most]
         out.append(np.unique(kept if len(kept) else own[own.argmin():][:1] if len(own) else own))
     return out
 
@@ -60,17 +61,35 @@ def _hashes(fingerprint: str) -> set[str]:
     return {fingerprint[i:i + DIGITS] for i in range(0, len(fingerprint), DIGITS)}
 
 
+def _below(hashes: set[str]) -> set[str]:
+    """Those of a fingerprint's hashes that are below the threshold."""
+    return {h for h in hashes if int(h, 16) < KEPT_SHARE * 16 ** DIGITS}
+
+
 def likeness(a: str, b: str) -> float:
-    """Estimated share of the first text's shingles that the second has too (equal fingerprints: 1)."""
+    """Estimated share of the first text's shingles that the second has too (equal fingerprints: 1).
+
+    A first text without a hash below the threshold gives no estimate, as
+    longer texts drop the one it keeps; ``text_likeness`` compares such texts.
+    """
     if a == b:
         return 1.0
     own = _hashes(a)
     return len(own & _hashes(b)) / len(own) if own else 0.0
 
 
+def text_likeness(text: str, other: str, a: str, b: str) -> float:
+    """``likeness`` of two texts with fingerprints a and b; exact if the first has no hash below the threshold."""
+    if not a or _below({a[:DIGITS]}):
+        return likeness(a, b)
+    own, others = sketches(pa.array([text, other], pa.large_string()), share=1)
+    return float(np.isin(own, others).mean())
+
+
 def merged(a: str, b: str) -> str:
     """The fingerprint of two texts together."""
-    return "".join(sorted(_hashes(a) | _hashes(b)))
+    both = _hashes(a) | _hashes(b)
+    return "".join(sorted(_below(both)) or sorted(both)[:1])
 
 
 def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +148,8 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((
                     [a[2] for a, _ in pairs], [len(a[3]) for a, _ in pairs],
                     [hashlib.sha256(e.encode()).hexdigest() for e in edited], [a[4] for a, _ in pairs], changed,
-                    [likeness(a[4], c) for (a, _), c in zip(pairs, changed)], [likeness(a[4], b[4]) for a, b in pairs]),
+                    [text_likeness(a[3], e, a[4], c) for (a, _), e, c in zip(pairs, edited, changed)],
+                    [text_likeness(a[3], b[3], a[4], b[4]) for a, b in pairs]),
                     (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()))], names)
 
     return beside_next(docs, id_col, text_col).mapInArrow(compare, kind)

@@ -46,6 +46,14 @@ def test_fingerprints_merge():
     assert likeness(merged(fingerprint(a), fingerprint(b)), fingerprint(numbers(0, 6000))) == 1
 
 
+def test_short_texts_are_found_whole_in_a_long_one(spark, tmp_path):
+    long, short = numbers(0, 3000), [numbers(20 * n, 20 * n + 8) for n in range(40)]
+    rows = [row for n, text in enumerate(short) for row in ((2 * n + 1, text, "en", "s"), (2 * n, long, "en", "s"))]
+    got = document_fingerprints(spark, as_tables(documents(spark, rows), tmp_path / "t")).collect()
+    assert [r["near_next"] for r in got if r["doc_id"] % 2] == [1.0] * len(short)
+    assert {merged(fingerprint(text), fingerprint(long)) for text in short} == {fingerprint(long)}
+
+
 @pytest.mark.parametrize("rows", [[], [(4, "only one text here", "en", "s")]])
 def test_small_tables(spark, tmp_path, rows):
     got = document_fingerprints(spark, as_tables(documents(spark, rows), tmp_path / "t")).collect()
