@@ -1,11 +1,15 @@
 """Column expressions shared by the jobs: title folding, stable ids, property
-names, IRIs and N-Triples term escaping. All are built-in Spark functions, so
-they stay inside whole-stage code generation."""
+names, IRIs and N-Triples term escaping. All but ``composed`` are built-in Spark
+functions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Separator between the artist id and the folded title in a grouping key.
 KEY_SEPARATOR = "\u001f"
@@ -16,6 +20,17 @@ def fold_title(name: Column) -> Column:
     return F.lower(name)
 
 
+@F.arrow_udf(StringType())
+def composed(texts: pa.Array) -> pa.Array:
+    """Unicode normal form NFC, for which Spark has no function."""
+    return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+
+def words(text: Column) -> Column:
+    """The runs of letters, marks and numbers of a text, in lower case and NFC."""
+    return F.regexp_extract_all(composed(F.lower(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
 def credit_group_key(artist: Column, folded_title: Column) -> Column:
     """Grouping key: decimal artist id, U+001F, folded title (id alone for a null title)."""
     return F.concat_ws(KEY_SEPARATOR, artist.cast("string"), folded_title)

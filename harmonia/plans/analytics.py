@@ -8,14 +8,10 @@ Approximate distinct counts use theta sketches, which are exact for small counts
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-from pyspark.sql.window import Window
 
+from harmonia.functions.text import composed
 from harmonia.operators import graphs, grouping
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
@@ -233,12 +229,6 @@ def rank_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entities.join(ranks, F.col("uri") == F.col("node")).select("uri", "kind", "rank")
 
 
-@F.arrow_udf(StringType())
-def _composed(texts: pa.Array) -> pa.Array:
-    """Unicode normal form NFC, for which Spark has no function."""
-    return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
-
-
 def recording_group_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recording groups of one artist whose titles differ only in white space or Unicode normal form.
 
@@ -249,7 +239,7 @@ def recording_group_merge_candidates(spark: SparkSession, tables_dir: str) -> Da
     kb = KnowledgeBase(spark, tables_dir)
     credits = kb.credits.filter("folded_title is not null").distinct()
     keys = credits.select("folded_title").distinct().withColumn(
-        "match_key", _composed(F.regexp_replace("folded_title", r"\p{IsWhite_Space}+", "")))
+        "match_key", composed(F.regexp_replace("folded_title", r"\p{IsWhite_Space}+", "")))
     members = kb.membership.select("recording_id", "recording_group").distinct()
     rows = saved(credits.join(members, "recording_id").groupBy("artist", "folded_title", "recording_group")
                  .agg(F.count("*").alias("recordings")).join(keys, "folded_title"), "title-groups")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.operators import mapping, ntriples, surface
+from harmonia.operators.link_support import TRIPLE, LinkTriples, merged_spans
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.sources.catalogue import Catalogue
 from harmonia.storage import saved, scratch_dir
@@ -168,6 +169,24 @@ def publish_graph_changes(spark: SparkSession, old: Catalogue, new: Catalogue, o
     return changes
 
 
+def single_link_triples(spark: SparkSession, tables_dir: str, ontology_base: str = OB) -> LinkTriples:
+    """The triples of single links, with recording groups and entities of the whole catalogue."""
+    graph = _graph(spark, tables_dir, ontology_base=ontology_base)
+    return LinkTriples(graph.kb.cat.relation_type, graph.kb.end_maps(), graph.entities, ontology_base)
+
+
+def graph_link_history(spark: SparkSession, tables_dir: str, links: DataFrame) -> DataFrame:
+    """When each typed link of the graph held: one row per triple and unbroken span.
+
+    ``links`` says from when until when each link stood (link_type, entity0, entity1,
+    valid_from, valid_to; no ``valid_to`` if it still stands). The graph as of a moment is
+    every row that began by then and has no end or a later one.
+    """
+    spans = ("valid_from", "valid_to")
+    links = links.select("link_type", "entity0", "entity1", *spans).distinct()
+    return merged_spans(single_link_triples(spark, tables_dir).triples(links, spans), TRIPLE)
+
+
 def limited_ntriples_dump(spark: SparkSession, tables_dir: str, per_predicate: int = 1000) -> DataFrame:
     """Bounded dump for inspection: at most ``per_predicate`` lines per predicate."""
     return ntriples.limited_ntriples(export_ntriples_lines(spark, tables_dir), per_predicate)
