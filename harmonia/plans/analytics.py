@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.text import composed
-from harmonia.operators import graphs, grouping
+from harmonia.operators import graphs, grouping, networks
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.storage import saved
@@ -26,6 +26,14 @@ def _distinct_estimate(column: str) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LG_ENTRIES)).cast("double")
 
 
+def _credited_together(kb: KnowledgeBase) -> DataFrame:
+    """(artist_credit, artist_a, artist_b): each pair of artists in each credit, once."""
+    acn = kb.cat.artist_credit_name.select("artist_credit", "artist").distinct()
+    return (acn.withColumnRenamed("artist", "artist_a")
+            .join(acn.withColumnRenamed("artist", "artist_b"), "artist_credit")
+            .filter(F.col("artist_a") < F.col("artist_b")))
+
+
 def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of artists named together in credits, with credit, recording and release-group counts.
 
@@ -39,10 +47,7 @@ def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
     one credit), then summed over a pair's credits.
     """
     kb = KnowledgeBase(spark, tables_dir)
-    acn = kb.cat.artist_credit_name.select("artist_credit", "artist").distinct()
-    pairs = (acn.withColumnRenamed("artist", "artist_a")
-             .join(acn.withColumnRenamed("artist", "artist_b"), "artist_credit")
-             .filter(F.col("artist_a") < F.col("artist_b")))
+    pairs = _credited_together(kb)
     per_credit_rec = kb.cat.recording.groupBy("artist_credit").agg(F.countDistinct("id").alias("n_rec"))
     per_credit_rg = kb.cat.release_group.groupBy("artist_credit").agg(F.countDistinct("id").alias("n_rg"))
     joined = pairs.join(per_credit_rec, "artist_credit", "left").join(per_credit_rg, "artist_credit", "left")
@@ -220,6 +225,32 @@ def artist_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.select(F.col("vertex").alias("artist"), "component")
 
 
+def artist_collaboration_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners, triangles and core number of every artist credited with others."""
+    pairs = _credited_together(KnowledgeBase(spark, tables_dir)).select(F.col("artist_a").alias("a"), F.col("artist_b").alias("b"))
+    pairs = saved(pairs.distinct(), "artist-pairs")
+    return networks.core_numbers(pairs).join(networks.triangles(pairs), "node", "left").select(
+        F.col("node").alias("artist"), "partners", F.coalesce("triangles", F.lit(0)).alias("triangles"), F.col("core").cast("int").alias("core"))
+
+
+# Link tables whose two ends are of one kind, so that links can run in circles.
+SAME_KIND_TABLES = ("area_area", "artist_artist", "label_label", "place_place", "recording_group_recording_group", "release_group_release_group")
+
+
+def relation_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities that links of one type lead back to themselves, such as an area that is part of itself through others."""
+    rows = KnowledgeBase(spark, tables_dir).fused_links.filter(F.col("link_table").isin(*SAME_KIND_TABLES))
+    rows = saved(rows.select("link_table", "link_type", "left", "right"), "same-kind-links")
+
+    def node(name: str) -> F.Column:
+        return F.concat_ws(" ", "link_table", F.col("link_type").cast("string"), name)
+
+    found = networks.cycles(rows.select(node("left").alias("src"), node("right").alias("dst")))
+    ends = rows.select("link_table", "link_type", F.explode(F.array("left", "right")).alias("end")).distinct().withColumn("node", node("end"))
+    return found.join(ends, "node").select("link_table", "link_type", F.col("end").alias("node"),
+                                           F.substring_index("cycle", " ", -1).alias("cycle"), "nodes")
+
+
 def rank_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of every entity by the links between entities (PageRank)."""
     graph = Graph(KnowledgeBase(spark, tables_dir))
