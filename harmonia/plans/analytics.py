@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions.text import composed
 from harmonia.operators import graphs, grouping, networks
+from harmonia.operators.communities import communities
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.storage import saved
@@ -233,6 +234,13 @@ def artist_collaboration_cores(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("node").alias("artist"), "partners", F.coalesce("triangles", F.lit(0)).alias("triangles"), F.col("core").cast("int").alias("core"))
 
 
+def artist_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of artists who appear together in credits, each named after its smallest artist id."""
+    together = _credited_together(KnowledgeBase(spark, tables_dir))
+    pairs = together.groupBy(F.col("artist_a").alias("a"), F.col("artist_b").alias("b")).agg(F.count("*").alias("weight"))
+    return communities(pairs).select(F.col("node").alias("artist"), "community")
+
+
 # Link tables whose two ends are of one kind, so that links can run in circles.
 SAME_KIND_TABLES = ("area_area", "artist_artist", "label_label", "place_place", "recording_group_recording_group", "release_group_release_group")
 
