@@ -19,15 +19,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm.texts import range_cuts, slices
+from harmonia.llm.texts import flat_bytes, slices, unused_name, with_row_number
 from harmonia.sources.catalogue import table_path
 from harmonia.storage import saved
 
 SPACE = "▁"
 WORDS = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+"
 SPACED_WORDS = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
-PART_DOCUMENTS = 5_000
-HELD_WORDS = 200_000
+PART_DOCUMENTS = 10_000
+HELD_WORDS = 500_000
+LATTICE_WORDS = 100_000
 SLICE_BYTES = 1 << 20
 
 
@@ -122,65 +123,74 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids, same): the piece ids of every text, and whether decoding them gives the text back.
 
-    Documents are dealt into parts by their ids. Each part gets the encoded
+    Neighbouring rows of the input make a part. Each part gets the encoded
     words that it uses, ahead of its documents, and streams through both, so a task
-    holds one part's words and no more. Null and empty texts have no ids.
+    holds one part's words and no more. Null and empty texts have no ids; ids may repeat or be null.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = 1 + rows.count() // PART_DOCUMENTS
-    cuts = range_cuts(rows, "id", parts)
+    row = unused_name(docs, "row")
+    numbered = with_row_number(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), row)
+    file, place = F.shiftright(row, 40), F.col(row).bitwiseAND((1 << 40) - 1)
+    rows = numbered.select((F.shiftleft(file, 40) + F.floor(place / PART_DOCUMENTS)).alias("part"), "id", "text")
 
     def used_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def listed() -> Iterator[pa.RecordBatch]:
-            for part, words in held.items():
-                yield pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int32()), pa.array(list(words), pa.string())], ["part", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array([current] * len(held), pa.int64()), pa.array(list(held), pa.string())], ["part", "word"])
 
-        held: dict[int, set[str]] = {}
+        held, current = set(), None
         for batch in batches:
-            for part, text in zip(np.searchsorted(cuts, batch.column(0).to_numpy()).tolist(), batch.column(1).to_pylist()):
-                held.setdefault(part, set()).update(vocabulary.words(text))
-                if sum(map(len, held.values())) > HELD_WORDS:
+            for part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if part != current or len(held) > HELD_WORDS:
                     yield from listed()
-                    held = {}
+                    held, current = set(), part
+                held.update(vocabulary.words(text))
         yield from listed()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            for some in slices(batch, 1, SLICE_BYTES):
-                found = np.searchsorted(cuts, some.column(0).to_numpy()).astype(np.int32)
-                texts = [squeeze.compress((t or "").encode()) for t in some.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(found), some.column(0), pa.array(texts, pa.binary())], ["part", "id", "text"])
+            for some in slices(batch, 2, SLICE_BYTES):
+                parts = some.column(0).to_numpy()
+                borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+                for begin, end in zip(borders, borders[1:]):
+                    data, ends = flat_bytes(some.column(2).slice(begin, end - begin))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(parts[begin:begin + 1]), pa.array([some.column(1).slice(begin, end - begin).to_pylist()], pa.list_(pa.int64())),
+                        pa.array([squeeze.compress(data.tobytes())], pa.binary()), pa.array([np.diff(ends)], pa.list_(pa.int32()))],
+                        ["part", "docs", "text", "ids"])
 
     # a lattice is many times its words, so these are dealt into more partitions than the texts
-    used = saved(rows.mapInArrow(used_words, "part int, word string"), "words")
-    encoded = encode_words(used.select("word").repartition(4 * parts, "word").distinct(), vocabulary)
-    known = used.join(encoded, "word").select("part", F.lit(None).cast("long").alias("id"),
-                                              F.encode("word", "utf-8").alias("text"), "ids")
-    texts = rows.mapInArrow(packed, "part int, id long, text binary").withColumn("ids", F.lit(None).cast("array<int>"))
+    used = saved(rows.select("part", "text").mapInArrow(used_words, "part long, word string"), "words")
+    lattices = 4 * (1 + used.count() // LATTICE_WORDS)
+    encoded = encode_words(used.select("word").repartition(lattices, "word").distinct(), vocabulary)
+    known = used.join(encoded, "word").select("part", F.lit(None).cast("array<long>").alias("docs"), F.encode("word", "utf-8").alias("text"), "ids")
+    texts = rows.mapInArrow(packed, "part long, docs array<long>, text binary, ids array<int>")
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, ids_of, current = zstandard.ZstdDecompressor(), {}, None
         for batch in batches:
             lists = batch.column(3)
-            raw, ends = lists.flatten().to_numpy().astype("<i4").tobytes(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            out, begin = [], 0
-            for part, doc_id, text, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), ends):
+            raw, ends = lists.flatten().to_numpy().astype("<i4"), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+            begin = 0
+            for part, docs, text, end in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), ends):
                 if part != current:
                     ids_of, current = {}, part
-                if doc_id is None:
-                    ids_of[text.decode()] = raw[4 * begin:4 * end]
+                if docs.is_valid:
+                    yield documents(docs.values, unpack.decompress(text.as_py()), raw[begin:end], ids_of)
                 else:
-                    plain = unpack.decompress(text).decode()
-                    ids = np.frombuffer(b"".join(map(ids_of.__getitem__, vocabulary.words(plain))), "<i4")
-                    out.append((doc_id, ids, vocabulary.decode(ids.tolist()) == plain))
+                    ids_of[text.as_py().decode()] = raw[begin:end].tobytes()
                 begin = end
-            offsets = np.cumsum([0, *(len(ids) for _, ids, _ in out)]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, "<i4"), *(ids for _, ids, _ in out)])
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in out], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-                                              pa.array([same for _, _, same in out], pa.bool_())], ["id", "ids", "same"])
 
-    together = known.unionByName(texts).repartition("part").sortWithinPartitions("part", F.col("id").isNotNull())
+    def documents(docs: pa.Array, data: bytes, sizes: np.ndarray, ids_of: dict[str, bytes]) -> pa.RecordBatch:
+        found, same, stops = [], [], np.cumsum(sizes).tolist()
+        for begin, end in zip([0, *stops], stops):
+            plain = data[begin:end].decode()
+            found.append(np.frombuffer(b"".join(map(ids_of.__getitem__, vocabulary.words(plain))), "<i4"))
+            same.append(vocabulary.decode(found[-1].tolist()) == plain)
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+        return pa.RecordBatch.from_arrays([docs, ids, pa.array(same, pa.bool_())], ["id", "ids", "same"])
+
+    together = known.unionByName(texts).repartition("part").sortWithinPartitions("part", F.col("docs").isNotNull())
     return together.mapInArrow(looked_up, "id long, ids array<int>, same boolean")
 
 

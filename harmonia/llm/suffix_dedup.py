@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.suffix_array import suffix_array
-from harmonia.llm.texts import ODD, flat_bytes, mixed, unused_name
+from harmonia.llm.texts import ODD, flat_bytes, mixed, unused_name, with_row_number
 from harmonia.sources.catalogue import table_path
 from harmonia.storage import saved
 
@@ -293,18 +293,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     What is cut in the middle of a character goes with the whole character. A
     document that is left without any text is dropped, null and empty texts
-    that had nothing to lose are kept; n_chars follows the new text.
+    that had nothing to lose are kept; n_chars follows the new text. Rows are
+    told apart by their place in the input, so ids may repeat or be null.
     """
-    spans = repeated_passages(docs.select(F.col("doc_id").alias("id"), "text"))
+    columns, row = docs.columns, unused_name(docs, "row")
+    docs = with_row_number(docs, row)
+    spans = repeated_passages(docs.select(F.col(row).alias("id"), "text"))
 
     @F.arrow_udf("string")
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([without((t.as_py() or "").encode(), merged_spans(s.as_py())).decode("utf-8", "ignore") if s.is_valid else t.as_py()
                          for t, s in zip(texts, spans)], pa.string())
 
-    joined = docs.join(spans, docs["doc_id"] == spans["id"], "left")
+    joined = docs.join(spans, docs[row] == spans["id"], "left")
     text, changed = kept(docs["text"], spans["spans"]), spans["spans"].isNotNull()
-    columns = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(docs["n_chars"])}
+    new = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(docs["n_chars"])}
     flag = unused_name(docs, "changed")
-    done = joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns], changed.alias(flag))
+    done = joined.select(*[new.get(c, docs[c]).alias(c) for c in columns], changed.alias(flag))
     return done.filter(~F.col(flag) | (F.trim("text") != "")).drop(flag)

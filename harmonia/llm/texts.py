@@ -6,7 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from harmonia.storage import saved
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.zeros(256, bool)
@@ -21,6 +25,22 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_number(frame: DataFrame, name: str) -> DataFrame:
+    """The frame with a number of its own for every row, the same each time it is read.
+
+    The number is the row's place in its Parquet file, above 40 bits the file's own. A frame that isn't
+    read straight from Parquet is written first.
+    """
+    try:
+        frame.select("_metadata.row_index")
+    except AnalysisException:
+        frame = saved(frame, "rows")
+    file, number = unused_name(frame, "file"), unused_name(frame, "number")
+    placed = frame.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(name))
+    files = placed.select(file).distinct().withColumn(number, F.row_number().over(Window.orderBy(file)).cast("long"))
+    return placed.join(F.broadcast(files), file).withColumn(name, F.shiftleft(number, 40) + F.col(name)).drop(file, number)
+
+
 def range_cuts(frame: DataFrame, column: str, parts: int) -> np.ndarray:
     """Values that cut a long column into about ``parts`` ranges of equal size; fewer where values repeat."""
     shares = [k / parts for k in range(1, parts)]

@@ -4,6 +4,7 @@ import random
 import pytest
 from tables import as_tables, documents
 
+from harmonia.llm import piece_lattice
 from harmonia.llm.piece_lattice import Vocabulary, default_model, document_pieces, encode_words
 
 
@@ -39,5 +40,27 @@ def test_documents_decode_to_their_texts(spark, tmp_path, library):
     assert got[7]["n_pieces"] == len(got[7]["ids"]) == len(library.encode("many words " * 20_000))
 
 
+def best_path(vocabulary: Vocabulary, text: str) -> list[int]:
+    """Ids of the highest total score, by trying every piece at every place."""
+    scores, out = {p: (s, n) for p, n, s in vocabulary.pieces}, []
+    for word in vocabulary.words(text):
+        best = [(0.0, [])]
+        for end in range(1, len(word) + 1):
+            found = [(best[at][0] + scores[word[at:end]][0], best[at][1] + [scores[word[at:end]][1]])
+                     for at in range(end) if word[at:end] in scores]
+            best.append(max(found, key=lambda path: path[0]))
+        out += best[-1][1]
+    return out
+
+
+def test_ids_that_repeat_or_are_null_keep_their_own_texts(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "PART_DOCUMENTS", 3)
+    texts = ["one text", "another text", "a third", None, "fifth", "", "one text", "the last one"]
+    docs = documents(spark, [(None if n % 3 == 0 else 7, t, "en", "s") for n, t in enumerate(texts)])
+    vocabulary = Vocabulary.load(default_model())
+    got = sorted((r["id"] is None, list(r["ids"])) for r in piece_lattice.encode(docs, vocabulary).collect())
+    assert got == sorted((n % 3 == 0, best_path(vocabulary, t or "")) for n, t in enumerate(texts))
+
+
 def test_empty_table(spark, tmp_path):
     assert document_pieces(spark, as_tables(documents(spark, []), tmp_path / "t")).count() == 0

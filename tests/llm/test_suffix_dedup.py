@@ -93,3 +93,12 @@ def test_cleaned_documents_keep_their_columns(spark):
     assert 602 not in got and 510 not in got
     assert got[605]["n_chars"] == len(got[605]["text"]) == 200
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_rows_with_one_id_or_none_lose_only_their_own_passages(spark):
+    rnd = random.Random(9)
+    own = ["".join(rnd.choice("abcdefgh ") for _ in range(900)) for _ in range(4)]
+    passage = "".join(rnd.choice("ijklmnop ") for _ in range(300))
+    rows = [(1, own[0], "en", "s"), (1, own[1][:400] + "1" + passage + "2" + own[1][400:], "en", "s"), (None, own[2] + "3" + passage, "en", "s"), (None, own[3], "en", "s")]
+    got = sorted(len(r["text"]) for r in remove_repeats(documents(spark, rows)).collect())
+    assert got == [900, 900, 901, 902]
