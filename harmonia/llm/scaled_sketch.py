@@ -125,11 +125,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fingerprints of each text and of an edited copy, and how alike they and the next document are.
 
     The edited copy ends with the beginning of the next document's text in
-    place of its own second half. Null texts count as empty. Ids are
-    distinct; rows that repeat an id are compared with each other.
+    place of its own second half. ``near_edited`` and ``near_next`` follow from the
+    fingerprints alone; ``in_next`` compares the texts where the fingerprint is too short for that.
+    Null texts count as empty. Ids are distinct; rows that repeat an id are compared with each other.
     """
     kind = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-            "near_edited double, near_next double")
+            "near_edited double, near_next double, in_next double")
     names = [c.split()[0] for c in kind.split(", ")]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +149,9 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((
                     [a[2] for a, _ in pairs], [len(a[3]) for a, _ in pairs],
                     [hashlib.sha256(e.encode()).hexdigest() for e in edited], [a[4] for a, _ in pairs], changed,
-                    [text_likeness(a[3], e, a[4], c) for (a, _), e, c in zip(pairs, edited, changed)],
+                    [likeness(a[4], c) for (a, _), c in zip(pairs, changed)], [likeness(a[4], b[4]) for a, b in pairs],
                     [text_likeness(a[3], b[3], a[4], b[4]) for a, b in pairs]),
-                    (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()))], names)
+                    (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.float64()))], names)
 
     return beside_next(docs, id_col, text_col).mapInArrow(compare, kind)
 

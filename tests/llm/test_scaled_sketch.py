@@ -29,6 +29,7 @@ def test_edits_and_neighbours_match_the_plain_procedure(spark, tmp_path):
         assert row["n_chars"] == len(text)
         assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert (row["fingerprint"], row["edited_fingerprint"]) == (fingerprint(text), fingerprint(edited))
+        assert row["near_edited"] == likeness(fingerprint(text), fingerprint(edited))
         assert row["near_next"] == likeness(fingerprint(text), fingerprint(after))
     assert got[504]["near_next"] == 1
     assert 0.45 < got[503]["near_edited"] < 0.55
@@ -50,7 +51,7 @@ def test_short_texts_are_found_whole_in_a_long_one(spark, tmp_path):
     long, short = numbers(0, 3000), [numbers(20 * n, 20 * n + 8) for n in range(40)]
     rows = [row for n, text in enumerate(short) for row in ((2 * n + 1, text, "en", "s"), (2 * n, long, "en", "s"))]
     got = document_fingerprints(spark, as_tables(documents(spark, rows), tmp_path / "t")).collect()
-    assert [r["near_next"] for r in got if r["doc_id"] % 2] == [1.0] * len(short)
+    assert [r["in_next"] for r in got if r["doc_id"] % 2] == [1.0] * len(short)
     assert {merged(fingerprint(text), fingerprint(long)) for text in short} == {fingerprint(long)}
 
 
