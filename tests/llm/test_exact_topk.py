@@ -39,3 +39,15 @@ def test_very_large_components_and_few_rows(spark):
     got = exact_topk.top_k(frame, frame.filter("id = 0"), 5).collect()
     assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 2 ** 58 + 3), (2, 2 ** 58 + 2)]
     assert exact_topk.top_k(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_most_exact_vectors_stay_unread(spark):
+    rnd = random.Random(3)
+    rows = [(n, [rnd.randrange(-3000, 3000) for _ in range(8)]) for n in range(3000)] + [(3000, [10 ** 9] * 8)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    cells, queries = exact_topk.approximations(vectors, 8), vectors.filter("id % 1000 = 7")
+    read = {(r["query_id"], r["vec_id"]) for r in exact_topk.candidates(cells, queries, 8, 5).collect()}
+    assert len({v for _, v in read}) < 150
+    for query in (7, 1007, 2007):
+        scores = sorted((-sum(a * b for a, b in zip(rows[query][1], v)), i) for i, v in rows if i != query)
+        assert {(query, i) for _, i in scores[:5]} <= read
