@@ -1,10 +1,11 @@
 """Token ids as word-aligned binary files: several ids to each 64-bit word.
 
 A file is a run of blocks, each followed by ``MARK``. A block is a header of
-int64 values (documents, ids, words, escapes, ids before it in the file), the
+int64 values (documents, ids, words, escapes, ids before it in its part), the
 documents' ids and lengths as int64, the packed words, and the escaped ids as
 uint32, padded to 8 bytes. All values are little-endian, so that a whole
-file can be mapped as 64-bit words.
+file can be mapped as 64-bit words. A part of the documents takes as many files as it
+needs at ``FILE_BLOCKS`` blocks each, so that a reader can hold any file whole.
 
 The top 4 bits of a packed word pick a row of ``LAYOUTS``; the other 60 hold
 that many ids of that width. An id too wide for the common layouts is stored
@@ -13,7 +14,9 @@ as ``ESCAPE``, and its value in the block's list of escapes.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -35,8 +38,17 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 ESCAPE = (1 << 15) - 1
 HEADER = 5
 BLOCK_BYTES = 1 << 20
+FILE_BLOCKS = 128
 KNOWN_WORDS = 600_000
 MARKS = ".,;:!?|%$#&*"
+#: Normaliser and cutting of the tokenizers whose words can be encoded one by one.
+WORDWISE = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 #: The signs by which a byte-level vocabulary writes bytes 0 to 255: visible Latin-1 characters stand for themselves, others follow from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
@@ -105,7 +117,7 @@ def block_headers(content: bytes) -> Iterator[tuple[int, list[int]]]:
 
 
 def read_blocks(content: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids before the block, document ids, lengths, token ids) of each block of a file."""
+    """(ids before the block in its part, document ids, lengths, token ids) of each block of a file."""
     for at, (docs, n, words, escapes, before) in block_headers(content):
         head = np.frombuffer(content, "<i8", 2 * docs, at)
         packed = np.frombuffer(content, "<u8", words, at + 16 * docs)
@@ -114,23 +126,29 @@ def read_blocks(content: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
 
 
 class WordEncoder:
-    """Encodes texts piece by piece between spaces and remembers the ids of each piece.
+    """Encodes texts, where the tokenizer allows it piece by piece between spaces, and remembers the ids of each piece.
 
-    The tokenizer drops white space and never merges across it, so the ids of
-    a text are those of its pieces in order. Plain words in small letters are
+    A tokenizer with the settings of ``WORDWISE`` drops white space and never merges across
+    it, so the ids of a text are those of its pieces in order. Plain words in small letters are
     what its normaliser and its cutting leave alone, so they go to its model
-    directly, which takes a third of the time.
+    directly, which takes a third of the time. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
+        with open(tokenizer_path, encoding="utf-8") as file:
+            settings = json.load(file)
+        spaced = any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+        self.wordwise = not spaced and all(settings[name] == value for name, value in WORDWISE.items())
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian uint32."""
+        if not self.wordwise:
+            return self._whole(text or "")
         pieces = (text or "").replace("\n", " ").split(" ")
         known = self.known
         if len(known) > KNOWN_WORDS:
@@ -187,7 +205,13 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
                           ).repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string")).write.option(
-        "lineSep", MARK.decode()).text(folder)
+        "lineSep", MARK.decode()).option("maxRecordsPerFile", FILE_BLOCKS).text(folder)
+
+
+def _file_order(path: str) -> tuple[int, int]:
+    """Numbers of a file's part and of the file within it, which follow the order of the documents."""
+    part, file = re.search(r"part-(\d+)-.*-c(\d+)[^/]*$", path).groups()
+    return int(part), int(file)
 
 
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,18 +228,21 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     before, total = {}, 0
-    for name, n in sorted(files.mapInArrow(totals, "file string, ids long").toLocalIterator()):
-        before[name] = total  # part files are numbered in the order of their documents
+    sizes = dict(map(tuple, files.mapInArrow(totals, "file string, ids long").toLocalIterator()))
+    for name, n in sorted(sizes.items(), key=lambda f: _file_order(f[0])):
+        before[name] = total
         total += n
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for in_file, doc_ids, lengths, ids in read_blocks(content.as_py()):
+                first = None
+                for in_part, doc_ids, lengths, ids in read_blocks(content.as_py()):
+                    first = in_part if first is None else first
                     ends = np.cumsum(lengths)
                     raw, at = ids.astype("<u4").tobytes(), [0, *(4 * ends).tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids), pa.array(before[path] + in_file + ends - lengths), pa.array(lengths),
+                        [pa.array(doc_ids), pa.array(before[path] + in_part - first + ends - lengths), pa.array(lengths),
                          pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
 

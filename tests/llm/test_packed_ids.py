@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tables import as_tables, documents
 
+from harmonia.llm import packed_ids
 from harmonia.llm.packed_ids import block_bytes, document_tokens, pack, read_blocks, unpack
 
 ids = st.lists(st.one_of(st.just(0), st.integers(0, 3), st.integers(0, 40_000), st.integers(32_760, 32_770),
@@ -43,5 +45,42 @@ def test_documents_read_back_equal_the_library(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def library_rows(path, rows):
+    from tokenizers import Tokenizer
+
+    tokenizer, start, out = Tokenizer.from_file(path), 0, []
+    for doc_id, text in sorted(rows):
+        own = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        out.append((doc_id, start, len(own), zlib.crc32(np.array(own, "<u4").tobytes())))
+        start += len(own)
+    return out
+
+
+def test_parts_of_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed_ids, "FILE_BLOCKS", 2)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(n, f"{n} green boats " * 40_000) for n in range(12)]
+    tables = as_tables(documents(spark, [(n, t, "en", "s") for n, t in rows]), tmp_path / "t")
+    monkeypatch.setattr(packed_ids, "BLOCK_BYTES", 1000)
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        got = document_tokens(spark, tables, path, output_dir=str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(list((tmp_path / "out").glob("part-*"))) >= 6
+    assert sorted(map(tuple, got)) == library_rows(path, rows)
+
+
+def test_tokenizer_with_other_settings_gets_whole_texts(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        settings = json.load(file)
+    settings["normalizer"] = None
+    path = tmp_path / "cased.json"
+    path.write_text(json.dumps(settings), encoding="utf-8")
+    rows = [(1, "Hello World again"), (2, None), (3, "ÉTÉ Été été\n\nX")]
+    tables = as_tables(documents(spark, [(n, t, "en", "s") for n, t in rows]), tmp_path / "t")
+    assert sorted(map(tuple, document_tokens(spark, tables, str(path)).collect())) == library_rows(str(path), rows)
+
+
 def test_empty_table(spark, tmp_path):
     assert document_tokens(spark, as_tables(documents(spark, []), tmp_path / "t")).count() == 0
