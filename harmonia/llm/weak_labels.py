@@ -28,7 +28,8 @@ LABELLERS = (
     ("distinct words, for the text's length", 0.75, 0.40),
     ("words that aren't a lone bar or dash", 0.99, 0.90),
 )
-FEATURES = 1 << 12
+HASH_BITS = 11
+FEATURES = (1 << HASH_BITS) + 1  # the first counts words that repeat the last one
 TRAINING_ROWS = 4000
 SLICE_BYTES = 1 << 20
 
@@ -104,7 +105,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words, first = word_hashes(data, ends)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
     same = np.flatnonzero((words[1:] == words[:-1]) & (text_of[1:] == text_of[:-1])) + 1 if len(words) else np.zeros(0, np.int64)
-    hashed = (mixed(grams[inside]) >> np.uint64(53)).astype(np.int64) + 1
+    hashed = (mixed(grams[inside]) >> np.uint64(64 - HASH_BITS)).astype(np.int64) + 1
     return (np.concatenate([owner[:len(grams)][inside], np.repeat(text_of[same], 6)]),
             np.concatenate([hashed, np.zeros(6 * len(same), np.int64)]))
 
