@@ -5,8 +5,8 @@ than a mapping language: each class map says how an entity IRI is formed
 and which class it has; each bridge is one projection or join.
 
 Triples are rows (subject, predicate, object, object_kind, datatype, lang);
-IRIs carry no angle brackets. A graph is a set, so every public function
-returns distinct triples.
+IRIs carry no angle brackets. The functions that make triples can give one several
+times: a graph is a set, and its builder makes all of its parts distinct in one shuffle.
 
 Typed links are mapped with a fused bridge: instead of one filtered join per
 link type, the rows of all link tables come from one pass and the property
@@ -134,7 +134,7 @@ def class_type_triples(ents: Entities) -> DataFrame:
     return _union([
         ents.frame(c.kind).select(*triple(F.col("uri"), F.lit(RDF_TYPE), F.lit(c.rdf_class)))
         for c in CLASS_MAPS
-    ]).distinct()
+    ])
 
 
 def class_label_triples(ents: Entities) -> DataFrame:
@@ -144,7 +144,7 @@ def class_label_triples(ents: Entities) -> DataFrame:
         .select(*triple(F.col("cls"), F.lit(RDFS_LABEL), F.lit(c.label), "literal", None, "en"))
         for c in CLASS_MAPS
     ]
-    return _union(parts).distinct()
+    return _union(parts)
 
 
 def name_literal_triples(ents: Entities) -> DataFrame:
@@ -152,7 +152,7 @@ def name_literal_triples(ents: Entities) -> DataFrame:
         ents.frame(c.kind).filter(F.col("name").isNotNull())
         .select(*triple(F.col("uri"), F.lit(RDFS_LABEL), F.col("name"), "literal", c.name_datatype))
         for c in CLASS_MAPS
-    ]).distinct()
+    ])
 
 
 def area_triples(ents: Entities, ontology_base: str = DEFAULT_ONTOLOGY_BASE) -> DataFrame:
@@ -165,7 +165,7 @@ def area_triples(ents: Entities, ontology_base: str = DEFAULT_ONTOLOGY_BASE) ->
         *triple(entity_iri(ents.base, "place", F.col("id")), F.lit(ontology_base + "sm_area"), F.col("area_uri")))
     label = est.filter(F.col("kind") == "label").select(
         *triple(entity_iri(ents.base, "label", F.col("id")), F.lit(FOAF + "based_near"), F.col("area_uri")))
-    return _union([artist, place, label]).distinct()
+    return _union([artist, place, label])
 
 
 def maker_triples(ents: Entities, release_group_artist: DataFrame, recording_group_artist: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def maker_triples(ents: Entities, release_group_artist: DataFrame, recording_gro
            .join(artists, "artist")
            .select(*triple(entity_iri(ents.base, "recording_group", F.col("recording_group")),
                            F.lit(FOAF + "maker"), F.col("artist_uri"))))
-    return _union([rg, rec]).distinct()
+    return _union([rg, rec])
 
 
 def containment_triples(ents: Entities, release_group_recording_group: DataFrame,
@@ -197,7 +197,7 @@ def containment_triples(ents: Entities, release_group_recording_group: DataFrame
     return _union([
         pairs.select(*triple(F.col("rg_uri"), F.lit(ontology_base + "contains"), F.col("rec_uri"))),
         pairs.select(*triple(F.col("rec_uri"), F.lit(ontology_base + "contained_in"), F.col("rg_uri"))),
-    ]).distinct()
+    ])
 
 
 # Artist types that give an extra rdf:type: 1 person, 2 group.
@@ -208,8 +208,7 @@ def artist_kind_triples(ents: Entities) -> DataFrame:
     kind_class = F.when(F.col("artist_type") == 1, F.lit(ARTIST_KIND_CLASSES[1])).when(
         F.col("artist_type") == 2, F.lit(ARTIST_KIND_CLASSES[2]))
     return (ents.artist_rows.select("gid", kind_class.alias("cls")).filter(F.col("cls").isNotNull())
-            .select(*triple(entity_iri(ents.base, "artist", F.col("gid")), F.lit(RDF_TYPE), F.col("cls")))
-            .distinct())
+            .select(*triple(entity_iri(ents.base, "artist", F.col("gid")), F.lit(RDF_TYPE), F.col("cls"))))
 
 
 # ---------------------------------------------------------------------------
@@ -250,7 +249,7 @@ def link_triples(ents: Entities, fused_links: DataFrame, *, forward: bool = True
     Both ends are resolved against one lookup of all entity IRIs keyed by
     (class, key), so an end that is not an entity of its class gives no
     triple. Forward and inverse triples come from the same rows; a property
-    shared by several types or tables gives each (subject, object) once.
+    shared by several types or tables can give a (subject, object) several times.
     """
     lookup = entity_lookup(ents)
     rows = fused_links.select("left", "right", "link_label", "reverse_link", "left_class", "right_class").distinct()
@@ -269,4 +268,4 @@ def link_triples(ents: Entities, fused_links: DataFrame, *, forward: bool = True
             F.concat(F.lit(ontology_base), inverse_property(F.col("reverse_link"))).alias("p"),
             F.col("l_uri").alias("o"))))
     exploded = rows.select(F.explode(F.array(*props)).alias("t")).filter(F.col("t").isNotNull())
-    return exploded.select(*triple(F.col("t.s"), F.col("t.p"), F.col("t.o"))).distinct()
+    return exploded.select(*triple(F.col("t.s"), F.col("t.p"), F.col("t.o")))

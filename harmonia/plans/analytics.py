@@ -174,13 +174,17 @@ def _object_key() -> F.Column:
 
 
 def predicate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Triples, distinct subjects and distinct objects per predicate."""
+    """Triples, distinct subjects and distinct objects per predicate.
+
+    Subjects and objects are counted apart, each by grouping on them first, so that no row is
+    multiplied and a frequent predicate is spread over tasks. Both start from one shuffle of the graph.
+    """
     t = Graph(KnowledgeBase(spark, tables_dir)).all()
-    return t.groupBy("predicate").agg(
-        F.count(F.lit(1)).alias("triples"),
-        F.countDistinct("subject").alias("subjects"),
-        F.countDistinct(_object_key()).alias("objects"),
-    )
+    subjects = t.groupBy("predicate", "subject").count().groupBy("predicate").agg(
+        F.sum("count").alias("triples"), F.count(F.lit(1)).alias("subjects"))
+    objects = t.select("predicate", _object_key().alias("key")).distinct().groupBy("predicate").agg(
+        F.count("key").alias("objects"))
+    return subjects.join(objects, "predicate")
 
 
 def approx_predicate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ IRIs are formed under ``entity_base`` and properties under
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,37 +33,45 @@ class Graph:
                                          entity_base)
 
     def class_types(self) -> DataFrame:
-        return mapping.class_type_triples(self.entities)
+        return mapping.class_type_triples(self.entities).distinct()
 
     def class_labels(self) -> DataFrame:
-        return mapping.class_label_triples(self.entities)
+        return mapping.class_label_triples(self.entities).distinct()
 
     def names(self) -> DataFrame:
-        return mapping.name_literal_triples(self.entities)
+        return mapping.name_literal_triples(self.entities).distinct()
 
     def areas(self) -> DataFrame:
-        return mapping.area_triples(self.entities, self.ob)
+        return mapping.area_triples(self.entities, self.ob).distinct()
 
     def makers(self) -> DataFrame:
-        return mapping.maker_triples(self.entities, self.kb.release_group_artist, self.kb.recording_group_artist)
+        return self._maker_rows().distinct()
 
     def containment(self) -> DataFrame:
-        return mapping.containment_triples(self.entities, self.kb.release_group_recording_group, self.ob)
+        return self._containment_rows().distinct()
 
     def artist_kinds(self) -> DataFrame:
-        return mapping.artist_kind_triples(self.entities)
+        return mapping.artist_kind_triples(self.entities).distinct()
 
     def links(self, forward: bool = True, inverse: bool = True) -> DataFrame:
-        return mapping.link_triples(self.entities, self.kb.fused_links, forward=forward, inverse=inverse,
-                                    ontology_base=self.ob)
+        return self._link_rows(forward, inverse).distinct()
 
     def all(self) -> DataFrame:
-        parts = [self.class_types(), self.class_labels(), self.names(), self.areas(), self.makers(),
-                 self.containment(), self.artist_kinds(), self.links()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+        """Every triple once. Parts can share triples, so they are made distinct together, in one shuffle."""
+        parts = [mapping.class_type_triples(self.entities), mapping.class_label_triples(self.entities),
+                 mapping.name_literal_triples(self.entities), mapping.area_triples(self.entities, self.ob),
+                 self._maker_rows(), self._containment_rows(), mapping.artist_kind_triples(self.entities), self._link_rows()]
+        return reduce(DataFrame.unionByName, parts).distinct()
+
+    def _maker_rows(self) -> DataFrame:
+        return mapping.maker_triples(self.entities, self.kb.release_group_artist, self.kb.recording_group_artist)
+
+    def _containment_rows(self) -> DataFrame:
+        return mapping.containment_triples(self.entities, self.kb.release_group_recording_group, self.ob)
+
+    def _link_rows(self, forward: bool = True, inverse: bool = True) -> DataFrame:
+        return mapping.link_triples(self.entities, self.kb.fused_links, forward=forward, inverse=inverse,
+                                    ontology_base=self.ob)
 
 
 def _graph(spark: SparkSession, tables_dir: str, entity_base: str = EB, ontology_base: str = OB) -> Graph:

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.operators.links import EndMaps, fused_link_rows
 from harmonia.sources.catalogue import CATALOGUE_SCHEMAS
+from harmonia.storage import path_exists
 from harmonia.streaming.edits import ROCKSDB_PROVIDER
 
 TARGET_COLUMNS = ("link_table", "left", "right", "link_type", "link_label", "reverse_link")
+TARGET_SCHEMA = "link_table string, left string, right string, link_type int, link_label string, reverse_link string"
 
 
 def relationship_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -68,4 +70,7 @@ def run_link_rollup(relationships: DataFrame, relation_type: DataFrame, maps: En
 
 
 def read_link_rollup(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*TARGET_COLUMNS)
+    """All links written so far; none where the stream gave no links yet."""
+    if not path_exists(spark, target_dir):
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    return spark.read.schema(TARGET_SCHEMA).parquet(target_dir).select(*TARGET_COLUMNS)

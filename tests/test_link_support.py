@@ -35,7 +35,7 @@ def test_each_link_gives_what_it_gives_alone(catalogue):
     for row in one_of_each.collect():
         alone = kb.cat.relationship.filter(F.col("id") == row["id"]).dropDuplicates(["id"])
         rows = link_tables.fused_link_rows(alone, kb.cat.relation_type, kb.end_maps())
-        expected = collections.Counter(tuple(r) for r in mapping.link_triples(graph.entities, rows).select(*TRIPLE).collect())
+        expected = collections.Counter(tuple(r) for r in mapping.link_triples(graph.entities, rows).select(*TRIPLE).distinct().collect())
         assert collections.Counter(tuple(r) for r in single.triples(alone, ()).collect()) == expected
 
 
