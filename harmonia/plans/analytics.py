@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from harmonia.functions.text import composed
 from harmonia.operators import graphs, grouping, networks
 from harmonia.operators.communities import communities
+from harmonia.operators.related import related_nodes
 from harmonia.plans.graph import Graph
 from harmonia.plans.knowledge import KnowledgeBase
 from harmonia.storage import saved
@@ -272,6 +273,16 @@ def rank_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entities.join(ranks, F.col("uri") == F.col("node")).select("uri", "kind", "rank")
 
 
+def related_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten entities most closely related to each entity, for "see also" lists."""
+    graph = Graph(KnowledgeBase(spark, tables_dir))
+    uris = graph.entities.uri_map().select("uri").distinct()
+    links = graph.all().filter("object_kind = 'iri'").select(F.col("subject").alias("src"), F.col("object").alias("dst")).distinct()
+    links = links.join(uris.withColumnRenamed("uri", "src"), "src", "left_semi").join(
+        uris.withColumnRenamed("uri", "dst"), "dst", "left_semi")
+    return related_nodes(links).withColumnRenamed("node", "uri")
+
+
 def recording_group_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recording groups of one artist whose titles differ only in white space or Unicode normal form.
 
