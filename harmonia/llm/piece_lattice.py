@@ -9,6 +9,7 @@ score. Documents then look their words up and can be decoded again.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ PART_DOCUMENTS = 10_000
 HELD_WORDS = 500_000
 LATTICE_WORDS = 100_000
 SLICE_BYTES = 1 << 20
+CHUNK = 1024
+LATE_BYTES = 1024
+BLOCK = "part long, docs array<long>, data binary, sizes binary"
 
 
 @dataclass(frozen=True)
@@ -71,53 +75,91 @@ class Vocabulary:
         return text[1:] if self.prefixed else text
 
 
-def _best_path(edges: Column) -> Column:
-    """Ids on the path of the highest total score through (end, begin, score, ids) edges.
+def _best_path(edges: Column, longest: int) -> Column:
+    """Packed ids on the path of the highest total score through (end, length, score, ids) edges.
 
-    Edges come by end, so the state needs the best path to each of the last
-    few places only; of equal scores the longer last piece wins.
+    Edges come by end, the longest first, so the state needs the best path to each of the
+    last ``longest`` places only; of equal scores the longer last piece wins. A path
+    moves its ids from ``late`` to ``early`` now and then, so that a step copies few of them.
     """
-    reach = F.lit(65)
+    def extended(start: Column, edge: Column) -> Column:
+        full = F.octet_length(start["late"]) >= LATE_BYTES
+        return F.struct((start["score"] + edge["score"]).alias("score"), edge["length"].alias("length"),
+                        F.when(full, edge["ids"]).otherwise(F.concat(start["late"], edge["ids"])).alias("late"),
+                        F.when(full, F.concat(start["early"], start["late"])).otherwise(start["early"]).alias("early"))
 
     def step(paths: Column, edge: Column) -> Column:
-        paths, length = paths, edge["end"] - edge["begin"]
+        # the newest place comes first; an edge to a place that has a path already starts one further back
         fresh = edge["end"] > paths["end"]
-        start = F.element_at(paths["best"], F.when(fresh, -length).otherwise(-length - 1))
-        score, kept = start["score"] + edge["score"], F.size(paths["best"])
-        found = F.array(F.struct(score.alias("score"), F.concat(start["ids"], edge["ids"]).alias("ids")))
-        best = (F.when(fresh, F.concat(F.slice(paths["best"], F.greatest(F.lit(1), kept - reach + 2), reach), found))
-                .when(score > F.element_at(paths["best"], -1)["score"], F.concat(F.slice(paths["best"], F.lit(1), kept - 1), found))
+        start = F.element_at(paths["best"], edge["length"] + F.when(fresh, 0).otherwise(1))
+        found = F.transform(F.array(start), lambda s: extended(s, edge))
+        best = (F.when(fresh, F.concat(found, F.slice(paths["best"], 1, longest)))
+                .when(start["score"] + edge["score"] > paths["best"][0]["score"], F.concat(found, F.slice(paths["best"], 2, longest)))
                 .otherwise(paths["best"]))
         return F.struct(best.alias("best"), edge["end"].alias("end"))
 
-    none = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return F.aggregate(F.array_sort(edges), F.struct(none.alias("best"), F.lit(0).alias("end")), step,
-                       lambda paths: F.element_at(paths["best"], -1)["ids"])
+    empty = F.lit(b"")
+    none = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("length"), empty.alias("late"), empty.alias("early")))
+    return F.aggregate(F.sort_array(edges), F.struct(none.alias("best"), F.lit(0).alias("end")), step,
+                       lambda paths: F.concat(paths["best"][0]["early"], paths["best"][0]["late"]))
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, ids) for distinct non-empty words.
+def _keyed(words: DataFrame) -> DataFrame:
+    """Words with a key of 128 bits, which stands for them where rows are many."""
+    return words.withColumns({"key1": F.xxhash64("word"), "key2": F.xxhash64(F.lit(1), "word")})
 
-    A character that is no piece becomes its UTF-8 bytes, or the unknown id if
-    the vocabulary has no bytes, at a score below that of any piece.
+
+def _paths(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(of, ids): packed ids of each word; ``words`` has word, key1, key2 and ``of``, what the result shall carry.
+
+    Only the first edge of a word brings ``of`` along. Long words are cut into overlapping
+    chunks before their substrings, so that these cost the same at every place.
     """
-    spark = words.sparkSession
-    pieces = spark.createDataFrame(vocabulary.pieces, "piece string, id int, score double")
+    packed = [(p, struct.pack("<i", n), s) for p, n, s in vocabulary.pieces]
+    pieces = words.sparkSession.createDataFrame(packed, "piece string, id binary, piece_score double")
     longest = max(len(p) for p, _, _ in vocabulary.pieces)
     least = min(s for _, _, s in vocabulary.pieces) - 10
-    begins = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
-    ends = begins.select("word", "begin", F.explode(F.sequence(
-        F.col("begin") + 1, F.least(F.col("begin") + longest, F.length("word")))).alias("end"))
-    parts = ends.withColumn("piece", F.substring(F.col("word"), F.col("begin") + 1, F.col("end") - F.col("begin")))
+    chunks = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(CHUNK))).alias("from")).select(
+        "key1", "key2", "of", "from", F.substring("word", F.col("from") + 1, F.lit(CHUNK + longest - 1)).alias("chunk"))
+    begins = chunks.select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.length("chunk")) - 1)).alias("at")).select(
+        "key1", "key2", "of", (F.col("from") + F.col("at")).alias("begin"), F.substring("chunk", F.col("at") + 1, F.lit(longest)).alias("tail"))
+    ends = begins.filter("tail != ''").select("*", F.explode(F.sequence(F.lit(1), F.length("tail"))).alias("length"))
+    parts = ends.withColumn("piece", F.substring(F.col("tail"), F.lit(1), F.col("length")))
     digits = F.hex(F.encode("piece", "utf-8"))
-    in_bytes = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda at: F.element_at(
-        F.array(*map(F.lit, vocabulary.byte_ids)), F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1))
-    unknown = in_bytes if vocabulary.byte_ids else F.array(F.lit(vocabulary.unknown_id))
+    in_bytes = F.aggregate(F.sequence(F.lit(1), F.length(digits), F.lit(2)), F.lit(b""), lambda done, at: F.concat(done, F.element_at(
+        F.array(*[F.lit(struct.pack("<i", n)) for n in vocabulary.byte_ids]), F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1)))
+    unknown = in_bytes if vocabulary.byte_ids else F.lit(struct.pack("<i", vocabulary.unknown_id))
     # the piece table is the model's own and doesn't grow with the texts
-    matched = parts.join(F.broadcast(pieces), "piece", "left").filter(F.col("id").isNotNull() | (F.col("end") - F.col("begin") == 1))
-    edge = F.struct("end", "begin", F.coalesce("score", F.lit(least)).alias("score"),
-                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(unknown).alias("ids"))
-    return matched.groupBy("word").agg(F.collect_list(edge).alias("edges")).select("word", _best_path(F.col("edges")).alias("ids"))
+    matched = parts.join(F.broadcast(pieces), "piece", "left").filter(F.col("id").isNotNull() | (F.col("length") == 1))
+    edge = F.struct((F.col("begin") + F.col("length")).alias("end"), (-F.col("length")).alias("back"), F.col("length"),
+                    F.coalesce("piece_score", F.lit(least)).alias("score"), F.coalesce("id", unknown).alias("ids"))
+    first = F.when((F.col("begin") == 0) & (F.col("length") == 1), F.col("of"))
+    return matched.select("key1", "key2", first.alias("of"), edge.alias("edge")).groupBy("key1", "key2").agg(
+        F.first("of", ignorenulls=True).alias("of"), F.collect_list("edge").alias("edges")).select(
+        "of", _best_path(F.col("edges"), longest).alias("ids"))
+
+
+def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, ids) for distinct non-empty words.
+
+    A character that is no piece becomes its UTF-8 bytes, or the unknown id if
+    the vocabulary has no bytes, at a score below that of any piece.
+    """
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(i.as_py(), "<i4") for i in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+
+    keyed = _keyed(words.select("word")).withColumn("of", F.struct("word")).repartition("key1", "key2")
+    return _paths(keyed, vocabulary).select("of.word", "ids").mapInArrow(unpacked, "word string, ids array<int>")
+
+
+def _block(part: int, docs: list | None, data: bytes, sizes: np.ndarray) -> pa.RecordBatch:
+    """One compressed row of several strings of bytes; words without ``docs``, texts with them."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int64()), pa.array([docs], pa.list_(pa.int64())), pa.array([squeeze.compress(data)], pa.binary()),
+         pa.array([squeeze.compress(sizes.astype("<i4").tobytes())], pa.binary())], ["part", "docs", "data", "sizes"])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,44 +188,56 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
         yield from listed()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for some in slices(batch, 2, SLICE_BYTES):
                 parts = some.column(0).to_numpy()
                 borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
                 for begin, end in zip(borders, borders[1:]):
                     data, ends = flat_bytes(some.column(2).slice(begin, end - begin))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(parts[begin:begin + 1]), pa.array([some.column(1).slice(begin, end - begin).to_pylist()], pa.list_(pa.int64())),
-                        pa.array([squeeze.compress(data.tobytes())], pa.binary()), pa.array([np.diff(ends)], pa.list_(pa.int32()))],
-                        ["part", "docs", "text", "ids"])
+                    yield _block(parts[begin], some.column(1).slice(begin, end - begin).to_pylist(), data.tobytes(), np.diff(ends))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encoded words as one block for each part that uses some of them."""
+        for batch in batches:
+            uses = batch.column(2)
+            words, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            row = np.repeat(np.arange(len(words)), uses.value_lengths().to_numpy())
+            part = uses.flatten().to_numpy()
+            order = np.argsort(part, kind="stable")
+            part, row = part[order], row[order]
+            borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for begin, end in zip(borders, borders[1:]):
+                of = row[begin:end].tolist()
+                own, paths = [words[k].encode() for k in of], [ids[k] for k in of]
+                yield _block(part[begin], None, b"".join([*own, *paths]), np.array([*map(len, own), *map(len, paths)]))
 
     # a lattice is many times its words, so these are dealt into more partitions than the texts
     used = saved(rows.select("part", "text").mapInArrow(used_words, "part long, word string"), "words")
     lattices = 4 * (1 + used.count() // LATTICE_WORDS)
-    encoded = encode_words(used.select("word").repartition(lattices, "word").distinct(), vocabulary)
-    known = used.join(encoded, "word").select("part", F.lit(None).cast("array<long>").alias("docs"), F.encode("word", "utf-8").alias("text"), "ids")
-    texts = rows.mapInArrow(packed, "part long, docs array<long>, text binary, ids array<int>")
+    listed = _keyed(used).repartition(lattices, "key1", "key2").groupBy("key1", "key2").agg(
+        F.first("word").alias("word"), F.collect_set("part").alias("parts"))
+    encoded = _paths(listed.select("*", F.struct("word", "parts").alias("of")), vocabulary)
+    known = encoded.select("of.word", "ids", "of.parts").mapInArrow(dealt, BLOCK)
+    texts = rows.mapInArrow(packed, BLOCK)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, ids_of, current = zstandard.ZstdDecompressor(), {}, None
         for batch in batches:
-            lists = batch.column(3)
-            raw, ends = lists.flatten().to_numpy().astype("<i4"), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            begin = 0
-            for part, docs, text, end in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), ends):
-                if part != current:
-                    ids_of, current = {}, part
+            for part, docs, data, sizes in zip(*(batch.column(k) for k in range(4))):
+                if part.as_py() != current:
+                    ids_of, current = {}, part.as_py()
+                data, stops = unpack.decompress(data.as_py()), np.cumsum(np.frombuffer(unpack.decompress(sizes.as_py()), "<i4"), dtype=np.int64).tolist()
+                found = [data[begin:end] for begin, end in zip([0, *stops], stops)]
                 if docs.is_valid:
-                    yield documents(docs.values, unpack.decompress(text.as_py()), raw[begin:end], ids_of)
+                    yield documents(docs.values, found, ids_of)
                 else:
-                    ids_of[text.as_py().decode()] = raw[begin:end].tobytes()
-                begin = end
+                    half = len(found) // 2
+                    ids_of.update(zip([w.decode() for w in found[:half]], found[half:]))
 
-    def documents(docs: pa.Array, data: bytes, sizes: np.ndarray, ids_of: dict[str, bytes]) -> pa.RecordBatch:
-        found, same, stops = [], [], np.cumsum(sizes).tolist()
-        for begin, end in zip([0, *stops], stops):
-            plain = data[begin:end].decode()
+    def documents(docs: pa.Array, texts: list[bytes], ids_of: dict[str, bytes]) -> pa.RecordBatch:
+        found, same = [], []
+        for text in texts:
+            plain = text.decode()
             found.append(np.frombuffer(b"".join(map(ids_of.__getitem__, vocabulary.words(plain))), "<i4"))
             same.append(vocabulary.decode(found[-1].tolist()) == plain)
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)

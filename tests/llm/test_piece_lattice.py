@@ -62,5 +62,23 @@ def test_ids_that_repeat_or_are_null_keep_their_own_texts(spark, monkeypatch):
     assert got == sorted((n % 3 == 0, best_path(vocabulary, t or "")) for n, t in enumerate(texts))
 
 
+def test_a_very_long_word_equals_the_best_path(spark):
+    rnd = random.Random(8)
+    vocabulary = Vocabulary.load(default_model())
+    words = ["▁" + "".join(rnd.choice("aeinrstlé") for _ in range(n)) for n in (1023, 1024, 30_000)]
+    got = {r["word"]: list(r["ids"]) for r in encode_words(spark.createDataFrame([(w,) for w in words], "word string"), vocabulary).collect()}
+    scores = {p: (s, n) for p, n, s in vocabulary.pieces}
+    for word in words:
+        best = [(0.0, 0, 0)]
+        for end in range(1, len(word) + 1):
+            best.append(max(((best[at][0] + scores[word[at:end]][0], end - at, scores[word[at:end]][1])
+                             for at in range(max(0, end - 20), end) if word[at:end] in scores), key=lambda x: x[:2]))
+        ids, at = [], len(word)
+        while at:
+            ids.append(best[at][2])
+            at -= best[at][1]
+        assert got[word] == ids[::-1]
+
+
 def test_empty_table(spark, tmp_path):
     assert document_pieces(spark, as_tables(documents(spark, []), tmp_path / "t")).count() == 0
