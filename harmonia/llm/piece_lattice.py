@@ -213,8 +213,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
 
     # a lattice is many times its words, so these are dealt into more partitions than the texts
     used = saved(rows.select("part", "text").mapInArrow(used_words, "part long, word string"), "words")
-    lattices = 4 * (1 + used.count() // LATTICE_WORDS)
-    listed = _keyed(used).repartition(lattices, "key1", "key2").groupBy("key1", "key2").agg(
+    lattices = 4 * (1 + used.agg(F.approx_count_distinct("word")).first()[0] // LATTICE_WORDS)
+    # dealt by the first key, which is added after the shuffle: so it isn't moved, and grouping by the keys needs no other one
+    listed = _keyed(used.repartition(lattices, F.xxhash64("word"))).groupBy("key1", "key2").agg(
         F.first("word").alias("word"), F.collect_set("part").alias("parts"))
     encoded = _paths(listed.select("*", F.struct("word", "parts").alias("of")), vocabulary)
     known = encoded.select("of.word", "ids", "of.parts").mapInArrow(dealt, BLOCK)
