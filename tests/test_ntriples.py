@@ -94,3 +94,11 @@ def test_extract_surface_forms_writes_all_outputs(spark):
     assert lines == kinds["artist"] + kinds["recording_group"] + kinds["release_group"]
     labels = spark.read.text(f"{out}/labels")
     assert {r.kind for r in labels.select("kind").distinct().collect()} == {"area", "place"}
+
+
+def test_dump_is_smaller_than_its_lines(spark, tmp_path):
+    lines = spark.range(20000).selectExpr("concat('<http://catalogue.example/artist/', id, '> <http://xmlns.com/foaf/0.1/maker> <b> .') value")
+    ntriples.write_ntriples(lines, str(tmp_path / "dump"))
+    written = sum(f.stat().st_size for f in (tmp_path / "dump").glob("part-*"))
+    assert written * 4 < lines.selectExpr("sum(length(value))").first()[0]
+    assert spark.read.text(str(tmp_path / "dump")).exceptAll(lines).isEmpty()
