@@ -158,16 +158,17 @@ def dangling_relationship_ends(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def entity_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In- and out-degree of every IRI of the graph."""
-    t = Graph(KnowledgeBase(spark, tables_dir)).all()
-    is_iri = (F.col("object_kind") == "iri").cast("bigint")
-    out = t.select(F.col("subject").alias("iri"), is_iri.alias("out_links"), (1 - is_iri).alias("out_literals"),
-                   F.lit(0).cast("bigint").alias("in_links"))
-    inc = t.filter(F.col("object_kind") == "iri").select(
-        F.col("object").alias("iri"), F.lit(0).cast("bigint").alias("out_links"),
-        F.lit(0).cast("bigint").alias("out_literals"), F.lit(1).cast("bigint").alias("in_links"))
-    return out.unionByName(inc).groupBy("iri").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("out_links", "out_literals", "in_links")])
+    """In- and out-degree of every IRI of the graph; each triple counts for both of its ends in one pass."""
+    is_iri = F.col("object_kind") == "iri"
+    names = ("out_links", "out_literals", "in_links")
+
+    def end(iri: str, **counts: F.Column | int) -> F.Column:
+        return F.struct(F.col(iri).alias("iri"), *[F.lit(counts.get(c, 0)).cast("bigint").alias(c) for c in names])
+
+    subject = end("subject", out_links=is_iri, out_literals=~is_iri)
+    ends = F.when(is_iri, F.array(subject, end("object", in_links=1))).otherwise(F.array(subject))
+    return Graph(KnowledgeBase(spark, tables_dir)).all().select(F.inline(ends)).groupBy("iri").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in names])
 
 
 def _object_key() -> F.Column:

@@ -1,9 +1,11 @@
 """Triples of classes, names, areas, makers and containment, worked out from the raw tables."""
 
+import re
+
 import pytest
 from conftest import data_dir
 
-from harmonia.plans import graph
+from harmonia.plans import analytics, graph
 from harmonia.plans.knowledge import KnowledgeBase
 
 BASE = "http://catalogue.example/"
@@ -82,3 +84,16 @@ def test_containment(spark, tables):
     want = {(a, f"{BASE}ontology/contains", b, "iri", None, None) for a, b in pairs}
     want |= {(b, f"{BASE}ontology/contained_in", a, "iri", None, None) for a, b in pairs}
     assert triples(graph.containment_triples(spark, d)) == want
+
+
+def test_degrees_come_from_one_pass_over_the_graph(spark, capsys):
+    d = data_dir("sf0.001")
+    degrees = analytics.entity_degree(spark, d)
+    degrees.explain()
+    assert len(re.findall(r"FileScan parquet \[recording#\d+L?,release#\d+L?\]", capsys.readouterr().out)) == 1
+    want = {}
+    for r in graph.graph_triples(spark, d).collect():
+        want.setdefault(r.subject, [0, 0, 0])[r.object_kind != "iri"] += 1
+        if r.object_kind == "iri":
+            want.setdefault(r.object, [0, 0, 0])[2] += 1
+    assert {r.iri: [r.out_links, r.out_literals, r.in_links] for r in degrees.collect()} == want
