@@ -131,10 +131,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def class_type_triples(ents: Entities) -> DataFrame:
+def class_type_triples(ents: Entities, kinds: tuple[str, ...] = tuple(CLASS_BY_KIND)) -> DataFrame:
     return _union([
         ents.frame(c.kind).select(*triple(F.col("uri"), F.lit(RDF_TYPE), F.lit(c.rdf_class)))
-        for c in CLASS_MAPS
+        for c in CLASS_MAPS if c.kind in kinds
     ])
 
 
@@ -148,11 +148,11 @@ def class_label_triples(ents: Entities) -> DataFrame:
     return _union(parts)
 
 
-def name_literal_triples(ents: Entities) -> DataFrame:
+def name_literal_triples(ents: Entities, kinds: tuple[str, ...] = tuple(CLASS_BY_KIND)) -> DataFrame:
     return _union([
         ents.frame(c.kind).filter(F.col("name").isNotNull())
         .select(*triple(F.col("uri"), F.lit(RDFS_LABEL), F.col("name"), "literal", c.name_datatype))
-        for c in CLASS_MAPS
+        for c in CLASS_MAPS if c.kind in kinds
     ])
 
 
@@ -170,17 +170,13 @@ def area_triples(ents: Entities, ontology_base: str = DEFAULT_ONTOLOGY_BASE) ->
 
 
 def maker_triples(ents: Entities, release_group_artist: DataFrame, recording_group_artist: DataFrame) -> DataFrame:
-    """Release groups and recording groups to their credited artists.
-
-    Credit rows repeat; they are reduced to distinct pairs before the artist
-    lookup join, so repeats never reach the shuffle of that join.
-    """
+    """Release groups and recording groups to their credited artists, once for each credit row."""
     artists = ents.lookup("artist", "artist", "artist_uri")
-    rg = (release_group_artist.select("release_group", "artist").distinct()
+    rg = (release_group_artist.select("release_group", "artist")
           .join(artists, "artist")
           .select(*triple(entity_iri(ents.base, "release_group", F.col("release_group")),
                           F.lit(FOAF + "maker"), F.col("artist_uri"))))
-    rec = (recording_group_artist.select("recording_group", "artist").filter("recording_group is not null").distinct()
+    rec = (recording_group_artist.select("recording_group", "artist").filter("recording_group is not null")
            .join(artists, "artist")
            .select(*triple(entity_iri(ents.base, "recording_group", F.col("recording_group")),
                            F.lit(FOAF + "maker"), F.col("artist_uri"))))
@@ -233,12 +229,12 @@ def bridge_spec(fused_links: DataFrame) -> DataFrame:
 
 
 def entity_lookup(ents: Entities) -> DataFrame:
-    """(class_name, key, uri) of all entities, keys as strings as link tables hold them."""
+    """(class_name, key, uri) of each row of an entity, keys as strings as link tables hold them."""
     return _union([
         ents.frame(c.kind).select(F.lit(c.class_name).alias("class_name"),
                                   F.col("link_key").cast("string").alias("key"), "uri")
         for c in CLASS_MAPS
-    ]).distinct()
+    ])
 
 
 def link_triples(ents: Entities, fused_links: DataFrame, *, forward: bool = True, inverse: bool = True,

@@ -60,17 +60,20 @@ class Graph:
     def all(self) -> DataFrame:
         """Every triple once. Parts can share triples, so they are made distinct together, in one shuffle.
 
-        Containment, more than half of the graph, is distinct by itself and stays out of
-        that shuffle, unless a type of link has a property of the same name.
+        Containment, more than half of the graph, is distinct by itself, and so are types and names of
+        recording groups. They stay out of that shuffle, unless a type of link has a property named like containment.
         """
-        parts = [mapping.class_type_triples(self.entities), mapping.class_label_triples(self.entities),
-                 mapping.name_literal_triples(self.entities), mapping.area_triples(self.entities, self.ob),
+        groups = ("recording_group",)
+        kinds = tuple(kind for kind in mapping.CLASS_BY_KIND if kind not in groups)
+        parts = [mapping.class_type_triples(self.entities, kinds), mapping.class_label_triples(self.entities),
+                 mapping.name_literal_triples(self.entities, kinds), mapping.area_triples(self.entities, self.ob),
                  self._maker_rows(), mapping.artist_kind_triples(self.entities), self._link_rows()]
-        others, containment = reduce(DataFrame.unionByName, parts), self.containment()
+        single = [self.containment(), mapping.class_type_triples(self.entities, groups), mapping.name_literal_triples(self.entities, groups)]
+        others, singles = (reduce(DataFrame.unionByName, some) for some in (parts, single))
         same_name = forward_property(F.col("name")).isin(*mapping.CONTAINMENT) | inverse_property(F.col("reverse_phrase")).isin(*mapping.CONTAINMENT)
         if self.kb.cat.relation_type.filter(same_name).isEmpty():
-            return others.distinct().unionByName(containment)
-        return others.unionByName(containment).distinct()
+            return others.distinct().unionByName(singles)
+        return others.unionByName(singles).distinct()
 
     def _maker_rows(self) -> DataFrame:
         return mapping.maker_triples(self.entities, self.kb.release_group_artist, self.kb.recording_group_artist)

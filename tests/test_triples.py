@@ -4,9 +4,11 @@ import re
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from harmonia.plans import analytics, graph
 from harmonia.plans.knowledge import KnowledgeBase
+from harmonia.sources.catalogue import Catalogue
 
 BASE = "http://catalogue.example/"
 CLASSES = {
@@ -97,3 +99,10 @@ def test_degrees_come_from_one_pass_over_the_graph(spark, capsys):
         if r.object_kind == "iri":
             want.setdefault(r.object, [0, 0, 0])[2] += 1
     assert {r.iri: [r.out_links, r.out_literals, r.in_links] for r in degrees.collect()} == want
+
+
+def test_link_named_like_containment_gives_no_triple_twice(spark):
+    cat = Catalogue(spark, data_dir("sf0.001"))
+    named = cat.with_tables(relation_type=cat.relation_type.withColumn("name", F.lit("contains")).withColumn("reverse_phrase", F.lit("contained in")))
+    found = triples(graph.Graph(KnowledgeBase(spark, "", named)).all())
+    assert {p for _, p, *_ in found if p.startswith(f"{BASE}ontology/")} == {f"{BASE}ontology/{p}" for p in ("contains", "contained_in", "sm_area")}
