@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from harmonia.operators.near_names import closest_names
+from harmonia.operators.near_names import closest_names, near_candidates
 from harmonia.operators.phrase_index import PhraseIndex, write_phrase_index
 from harmonia.plans import search
 from harmonia.sources.catalogue import Catalogue
@@ -84,3 +84,12 @@ def test_closest_names_equal_all_comparisons(spark):
         best = min(around)[0]
         want |= {(t, n, d) for d, n in around if d == best and d <= 2}
     assert got == want
+
+
+def test_names_that_share_only_a_half_are_not_compared(spark):
+    rnd = random.Random(3)
+    ends = {"".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(14)) for _ in range(400)}
+    names = spark.createDataFrame([(n, "the same words" + end) for n, end in enumerate(sorted(ends))], "id long, text string")
+    searches = names.withColumn("text", F.concat("text", F.lit("xy")))
+    got = {tuple(r) for r in near_candidates(searches, names).collect()}
+    assert {(n, n) for n in range(len(ends))} <= got and len(got) < len(ends) ** 2 / 10
