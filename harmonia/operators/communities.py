@@ -5,7 +5,8 @@ that would gain, so that neighbours rarely swap places. When a level stops
 improving, its communities become the nodes of a smaller graph, and the search goes on there.
 Communities that fell apart on the way are split into their connected parts, and
 parts that are better off together are joined. All of it is joins and aggregates;
-the driver sees a few sums a round.
+the driver sees a few sums a round. The many rounds ask for merge joins, since each broadcast of nodes or
+communities would pass through the driver.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ def _level(edges: DataFrame, nodes: DataFrame, total: float, settled: float) ->
     while idle < PATIENCE:
         sums = labels.groupBy("community").agg(F.sum("k").alias("sum"))
         own = labels.select("node", "k", F.col("community").alias("own"))
-        around = edges.join(labels.select(F.col("node").alias("dst"), "community"), "dst").select(F.col("src").alias("node"), "community", "w")
+        around = edges.join(labels.select(F.col("node").alias("dst"), "community").hint("merge"), "dst").select(F.col("src").alias("node"), "community", "w")
         around = around.unionByName(labels.select("node", "community", F.lit(0.0).alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
         here = F.col("community") == F.col("own")
         rest = F.col("sum") - F.when(here, F.col("k")).otherwise(0.0)
-        choices = around.join(sums, "community").join(own, "node").withColumn("gain", F.col("w") - F.col("k") * rest / total)
+        choices = around.join(sums.hint("merge"), "community").join(own.hint("merge"), "node").withColumn("gain", F.col("w") - F.col("k") * rest / total)
         decided = saved(choices.groupBy("node", "k", "own").agg(
             F.max(F.when(here, F.struct("gain", "w", "sum"))).alias("stay"),
             F.max(F.struct("gain", (-F.col("community")).alias("community"))).alias("go")), "community-moves")
@@ -52,8 +53,8 @@ def _level(edges: DataFrame, nodes: DataFrame, total: float, settled: float) ->
 
 def _between(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Summed weights between different communities of (node, community)."""
-    ends = edges.join(members.select(F.col("node").alias("src"), F.col("community").alias("a")), "src").join(
-        members.select(F.col("node").alias("dst"), F.col("community").alias("b")), "dst")
+    ends = edges.join(members.select(F.col("node").alias("src"), F.col("community").alias("a")).hint("merge"), "src").join(
+        members.select(F.col("node").alias("dst"), F.col("community").alias("b")).hint("merge"), "dst")
     return ends.filter("a != b").groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("w").alias("w"))
 
 
@@ -77,7 +78,7 @@ def communities(pairs: DataFrame) -> DataFrame:
             break
         reached = quality
         higher = found.select(F.col("node").alias("community"), F.col("community").alias("higher"))
-        members = saved(members.join(higher, "community").select("node", F.col("higher").alias("community")), "community-members")
+        members = saved(members.join(higher.hint("merge"), "community").select("node", F.col("higher").alias("community")), "community-members")
         edges = saved(_between(edges, found), "community-edges")
         nodes = saved(found.groupBy(F.col("community").alias("node")).agg(F.sum("k").alias("k")), "community-nodes")
         settled = total - (edges.agg(F.sum("w")).first()[0] or 0.0)
@@ -86,7 +87,7 @@ def communities(pairs: DataFrame) -> DataFrame:
 
 def _connected(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Communities split into their connected parts, each named after its smallest node."""
-    within = edges.filter("src < dst").join(members.toDF("src", "a"), "src").join(members.toDF("dst", "b"), "dst").filter("a = b")
+    within = edges.filter("src < dst").join(members.toDF("src", "a").hint("merge"), "src").join(members.toDF("dst", "b").hint("merge"), "dst").filter("a = b")
     parts = connected_components(members.select(F.col("node").alias("v")), within.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     return saved(parts.select(F.col("vertex").alias("node"), F.col("component").alias("community")), "community-members")
 
@@ -94,9 +95,9 @@ def _connected(edges: DataFrame, members: DataFrame) -> DataFrame:
 def _joined(edges: DataFrame, strengths: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Join communities as long as that is worthwhile; in each round, those that are each other's best partner."""
     between = saved(_between(edges, members), "community-edges")
-    sums = saved(members.join(strengths, "node").groupBy(F.col("community").alias("node")).agg(F.sum("k").alias("k")), "community-nodes")
+    sums = saved(members.join(strengths.hint("merge"), "node").groupBy(F.col("community").alias("node")).agg(F.sum("k").alias("k")), "community-nodes")
     while True:
-        known = between.join(sums.toDF("src", "k_a"), "src").join(sums.toDF("dst", "k_b"), "dst")
+        known = between.join(sums.toDF("src", "k_a").hint("merge"), "src").join(sums.toDF("dst", "k_b").hint("merge"), "dst")
         gain = 2 * F.col("w") / total - 2 * F.col("k_a") * F.col("k_b") / total ** 2
         ends = [F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")]
         best = known.withColumn("gain", gain).filter(F.col("gain") > WORTHWHILE / 2).groupBy("src").agg(F.max(F.struct("gain", *ends)).alias("best"))
@@ -104,7 +105,7 @@ def _joined(edges: DataFrame, strengths: DataFrame, members: DataFrame, total: f
         if mutual.isEmpty():
             return members
         names = mutual.select(F.col("high").alias("community"), "low")
-        members = saved(members.join(names, "community", "left").select("node", F.coalesce("low", "community").alias("community")), "community-members")
-        renamed = sums.join(mutual, F.col("node") == F.col("high"), "left").select("node", F.coalesce("low", "node").alias("community"), "k")
+        members = saved(members.join(names.hint("merge"), "community", "left").select("node", F.coalesce("low", "community").alias("community")), "community-members")
+        renamed = sums.join(mutual.hint("merge"), F.col("node") == F.col("high"), "left").select("node", F.coalesce("low", "node").alias("community"), "k")
         between = saved(_between(between, renamed), "community-edges")
         sums = saved(renamed.groupBy(F.col("community").alias("node")).agg(F.sum("k").alias("k")), "community-nodes")
