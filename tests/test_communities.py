@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from conftest import data_dir
 
-from harmonia.operators.communities import communities
+from harmonia.operators.communities import _between, communities
 from harmonia.plans import analytics
 from harmonia.plans.knowledge import KnowledgeBase
 
@@ -114,3 +114,11 @@ def test_artists(spark, tables_set):
 
 def test_no_pairs(spark):
     assert communities(spark.createDataFrame([], "a long, b long, weight long")).count() == 0
+
+
+def test_rounds_broadcast_nothing(spark, capsys):
+    edges = spark.range(50).selectExpr("id as src", "id + 1 as dst", "1.0D as w")
+    members = spark.range(51).selectExpr("id as node", "id div 5 as community")
+    _between(edges, members).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
