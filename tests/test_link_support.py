@@ -1,11 +1,13 @@
 """Triples of single links, their spans in time, and the stream that keeps the graph current."""
 
 import collections
+import contextlib
 import datetime as dt
 import random
 
 import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from harmonia.operators import links as link_tables
@@ -89,3 +91,29 @@ def test_stream_keeps_support_over_batches_and_restarts(spark, catalogue, tmp_pa
         assert (triple in standing) == (row["change"] == "removed")
         standing ^= {triple}
     assert standing == {e[:3] for e in expected}
+
+
+def test_a_stop_before_support_is_added_loses_and_doubles_nothing(spark, catalogue, tmp_path, monkeypatch):
+    kb, _, single = catalogue
+    links = kb.cat.relationship.select("id", "link_type", "entity0", "entity1").dropDuplicates(["id"]).filter("id % 3 = 0")
+    for n in range(2):
+        links.filter(F.col("id") % 2 == n).withColumn("withdrawn", F.lit(False)).coalesce(1).write.parquet(f"{tmp_path}/events/part{n}")
+    target, add, calls = str(tmp_path / "target"), graph_stream.add_to_support, []
+
+    def stopped(*args):
+        """Stops the stream once before and once after the second batch is added."""
+        calls.append(args)
+        if len(calls) != 2:
+            add(*args)
+        if len(calls) in (2, 3):
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(graph_stream, "add_to_support", stopped)
+    for run in range(3):
+        stream = spark.readStream.schema(graph_stream.EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/events/part*")
+        with pytest.raises(StreamingQueryException) if run < 2 else contextlib.nullcontext():
+            graph_stream.run_graph_updates(stream, single, target, str(tmp_path / "checkpoint"))
+    expected = collections.Counter(tuple(r) for r in single.triples(links, ()).collect())
+    assert {tuple(r) for r in graph_stream.read_current_graph(spark, target).collect()} == {(*t, n) for t, n in expected.items()}
+    changes = graph_stream.read_graph_changes(spark, target).filter("change is not null").select(*TRIPLE, "change").collect()
+    assert sorted(map(tuple, changes)) == sorted((*t, "added") for t in expected)
