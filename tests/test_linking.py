@@ -135,6 +135,17 @@ def test_page_rank_equals_exact_solution(spark):
     assert len(got) == n and all(abs(got[k] / exact[k] - 1) < 0.01 for k in range(n))
 
 
+def test_rank_rounds_move_no_names(spark, monkeypatch):
+    kept, save = {}, graphs.saved
+    monkeypatch.setattr(graphs, "saved", lambda frame, purpose: kept.setdefault(purpose, save(frame, purpose)))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("b", "c"), ("c", "a"), ("c", "elsewhere")], "src string, dst string")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
+    ranks = {r.node: r["rank"] for r in graphs.page_rank(nodes, edges, tolerance=2.0).collect()}
+    assert set(ranks) == set("abcd") and abs(sum(ranks.values()) - 1) < 1e-9 and min(ranks, key=ranks.get) == "d"
+    assert {"rank-edges", "rank-scores"} < set(kept)
+    assert all("string" not in dict(frame.dtypes).values() for purpose, frame in kept.items() if purpose != "rank-nodes")
+
+
 def test_changes_turn_one_graph_into_the_other(spark, tmp_path):
     cat = KnowledgeBase(spark, data_dir("sf0.001")).cat
     old = cat.with_tables(recording=cat.recording.filter("id % 10 != 0"), relationship=cat.relationship.filter("id % 10 != 1"))
