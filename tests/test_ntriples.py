@@ -84,6 +84,23 @@ def test_limited_dump_keeps_min_n_k_per_predicate(spark):
     assert kept == {p: min(n, 5) for p, n in per_pred.items()}
 
 
+def test_limited_dump_shuffles_few_lines(spark):
+    lines = spark.range(0, 8000, 1, 4).selectExpr("concat('<s', id, '> <p> <o> .') as value")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        limited = ntriples.limited_ntriples(lines, 10)
+        got = limited.collect()
+        plans, moved = [limited._jdf.queryExecution().executedPlan()], 0
+        while plans:
+            plan = plans.pop()
+            if plan.nodeName() == "Exchange":
+                moved += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(n) for n in range(plan.children().size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(got) == 10 and 0 < moved <= 2 * 4 * 10
+
+
 def test_extract_surface_forms_writes_all_outputs(spark):
     d = data_dir("sf0.001")
     out = scratch_dir(spark, "test-surface")
