@@ -79,8 +79,11 @@ class Graph:
         return mapping.maker_triples(self.entities, self.kb.release_group_artist, self.kb.recording_group_artist)
 
     def _link_rows(self, forward: bool = True, inverse: bool = True) -> DataFrame:
-        return mapping.link_triples(self.entities, self.kb.fused_links_with_repeats(), forward=forward, inverse=inverse,
-                                    ontology_base=self.ob)
+        """Triples of all links. Ids meet the IRIs of both ends directly, so that no names of groups are moved to find them."""
+        c = self.kb.cat
+        found = LinkTriples(c.relation_type, self.kb.end_maps(), self.entities, self.ob).triples(
+            c.relationship.select("link_type", "entity0", "entity1"), forward=forward, inverse=inverse)
+        return found.select(*mapping.triple(F.col("subject"), F.col("predicate"), F.col("object")))
 
 
 def _graph(spark: SparkSession, tables_dir: str, entity_base: str = EB, ontology_base: str = OB) -> Graph:

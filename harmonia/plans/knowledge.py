@@ -102,9 +102,5 @@ class KnowledgeBase:
         """Rows of all sixteen link tables in one frame (left and right as strings)."""
         return links.fused_link_rows(self.cat.relationship, self.cat.relation_type, self.end_maps())
 
-    def fused_links_with_repeats(self) -> DataFrame:
-        """The same rows, some more than once, for users that make their own result distinct."""
-        return links.fused_link_rows(self.cat.relationship, self.cat.relation_type, self.end_maps(), repeats=True)
-
     def link_tables(self) -> dict[str, DataFrame]:
         return {t.name: self.link_table(t.name) for t in links.LINK_TABLES}

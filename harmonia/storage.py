@@ -48,10 +48,10 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
 
     Like a reliable checkpoint, this cuts the lineage and survives lost
     executors; later steps read only the columns they need, and the planner
-    knows the size.
+    knows the size. Zstandard halves ids written as hex digits, which the usual codec leaves as they are.
     """
     folder = scratch_dir(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -10,6 +10,7 @@ from conftest import data_dir
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from harmonia.functions.text import packed_id
 from harmonia.operators import links as link_tables
 from harmonia.operators import mapping
 from harmonia.operators.link_support import TRIPLE, LinkTriples, merged_spans
@@ -28,7 +29,15 @@ def catalogue(spark, request):
 def test_triples_of_all_links_are_those_of_the_link_tables(catalogue):
     kb, graph, single = catalogue
     got = single.triples(kb.cat.relationship, ()).distinct()
-    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in graph.links().select(*TRIPLE).collect()}
+    assert {tuple(r) for r in got.collect()} == {
+        tuple(r) for r in mapping.link_triples(graph.entities, kb.fused_links).select(*TRIPLE).collect()}
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, graph.links().select(*TRIPLE).collect()))
+
+
+def test_links_move_packed_ids_of_groups(catalogue):
+    kb, _, single = catalogue
+    groups = kb.recording_groups.select(packed_id(F.col("recording_group")).alias("id"))
+    assert {r["size"] for r in single.ends.join(groups, "id", "left_semi").select(F.length("id").alias("size")).collect()} == {16}
 
 
 def test_each_link_gives_what_it_gives_alone(catalogue):
