@@ -158,3 +158,12 @@ def test_changes_turn_one_graph_into_the_other(spark, tmp_path):
     for change in ("added", "removed"):
         assert spark.read.text(f"{tmp_path}/{change}").count() == sum(c[0] == change for c in changes)
     assert graph.publish_graph_changes(spark, cat, cat).isEmpty()
+
+
+def test_states_of_the_graph_are_compared_by_packed_pairs(spark, monkeypatch):
+    compared = []
+    whole = graph._in_one_state
+    monkeypatch.setattr(graph, "_in_one_state", lambda old, new, *by: compared.append(dict(old.dtypes)) or whole(old, new, *by))
+    cat = KnowledgeBase(spark, data_dir("sf0.001")).cat
+    assert graph.publish_graph_changes(spark, cat, cat).isEmpty()
+    assert compared[0] == {"release_group": "binary", "recording_group": "binary"}
