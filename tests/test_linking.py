@@ -91,6 +91,14 @@ def test_printed_lines(spark, tables):
     assert any(found for _, _, found in want.values())
 
 
+def test_printed_names_are_moved_once(spark):
+    lines = spark.createDataFrame([(1, 1, "A title", ["A name"]), (2, None, None, None)], "line long, recording long, title string, artist_texts array<string>")
+    found = linking.match_printed_lines(spark, data_dir("sf0.001"), lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(query" in plan and "hashpartitioning(title" not in plan
+    assert sorted(map(tuple, found.collect())) == [(1, 0, None, False), (2, 0, None, False)]
+
+
 def test_annotations_equal_greedy_search(spark, tables):
     d, kb, _ = tables
     def cut(text):
